@@ -119,41 +119,58 @@ def plan_pages(totals: DataFrame, url_template: str) -> DataFrame:
 
 def chosen_pages(fetch_log: DataFrame) -> DataFrame:
     """The page body used for each (run, ticker, page): the valid status-200
-    attempt of stage ``page`` with the lowest attempt number."""
-    parsed = fetch_log.where((F.col("stage") == "page") & (F.col("http_status") == 200)).select(
+    attempt of stage ``page`` with the lowest attempt number.
+
+    The raw rows are hash-partitioned by page before the body is parsed, so
+    each body is parsed exactly once, in parallel after the shuffle, and the
+    choice of attempt (a window on the same key) needs no second shuffle.
+    Choosing by (valid first, attempt) inside the window keeps the parse
+    below it; a filter on validity would be pushed down and parse twice.
+    """
+    raw = fetch_log.where(
+        (F.col("stage") == "page")
+        & (F.col("http_status") == 200)
+        & F.col("snapshot_ts").isNotNull()
+        & F.col("ticker").isNotNull()
+        & F.col("page").isNotNull()
+    ).select("fetch_id", *PAGE_KEY, "attempt", "body")
+    partitions = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parsed = raw.repartition(partitions, *PAGE_KEY).select(
         "fetch_id", *PAGE_KEY, "attempt", body_struct("body").alias("j")
     )
-    valid = parsed.where(is_valid_body(F.col("j")))
-    w = Window.partitionBy(*PAGE_KEY).orderBy("attempt", "fetch_id")
-    return (
-        valid.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("fetch_id", *PAGE_KEY, "attempt", F.col("j.total").cast("bigint").alias("total"), F.col("j.data").alias("data"))
+    parsed = parsed.withColumn("_valid", is_valid_body(F.col("j")))
+    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("_valid").desc(), "attempt", "fetch_id")
+    ranked = parsed.withColumn("_rn", F.row_number().over(w))
+    return ranked.where((F.col("_rn") == 1) & F.col("_valid")).select(
+        "fetch_id", *PAGE_KEY, "attempt", F.col("j.total").cast("bigint").alias("total"), F.col("j.data").alias("data")
     )
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of the chosen pages, with its ``feed_pos``.
+    """One row per element of the chosen pages, with its ``feed_pos`` and its
+    fields parsed as text (``fields``).
 
     ``feed_pos`` = number of elements on earlier pages of the same run and
     ticker + index in the page. Offsets are computed on one row per page.
+    Elements are parsed inside the array before it is exploded, so each is
+    parsed once.
     """
     sizes = pages.select(*PAGE_KEY, F.size("data").alias("n"))
     w = Window.partitionBy("snapshot_ts", "ticker").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*PAGE_KEY, F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
     joined = pages.join(offsets, PAGE_KEY)
+    parsed = F.transform("data", lambda e: F.from_json(e, ELEMENT_SCHEMA))
     exploded = joined.select(
-        "fetch_id", *PAGE_KEY, "attempt", "offset", F.posexplode("data").alias("element", "raw")
+        "fetch_id", *PAGE_KEY, "attempt", "offset", F.posexplode(parsed).alias("element", "fields")
     )
     return exploded.withColumn("feed_pos", (F.col("offset") + F.col("element")).cast("long")).drop("offset")
 
 
 def conform_elements(elements: DataFrame) -> DataFrame:
     """Type each element; ``ok`` is false for an element that cannot be a tick."""
-    fields = F.from_json(F.col("raw"), ELEMENT_SCHEMA)
-    typed = conform_tick_strings(fields, ("true", "false"))
+    typed = conform_tick_strings(F.col("fields"), ("true", "false"))
     return elements.select("*", typed.alias("x")).select(
-        *[c for c in elements.columns if c != "raw"], *[F.col(f"x.{c}").alias(c) for c in TICK_FIELDS], F.col("x.ok").alias("ok")
+        *[c for c in elements.columns if c != "fields"], *[F.col(f"x.{c}").alias(c) for c in TICK_FIELDS], F.col("x.ok").alias("ok")
     )
 
 

@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Small open cost so that scans of a few large files are split by row
+    # group across all cores instead of one task per file.
+    "spark.sql.files.openCostInBytes": "262144",
 }
 
 
@@ -69,3 +72,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` does).
+
+    Needed only by steps that run Python inside tasks (the CSV file writer,
+    pandas UDFs). Done once per Spark context; skipped when workers can
+    already import the installed package.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tickline_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tickline-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tickline"), "zip", os.path.dirname(package_dir), "tickline")
+    sc.addPyFile(archive)
+    sc._tickline_shipped = True

@@ -27,10 +27,12 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     carriage return is ignored. A line is a tick when it has exactly ten
     fields that convert to the tick types and ``t`` is an HH:mm:ss time.
     """
-    lines = lines.dropDuplicates(["path", "line_no"]).where(F.col("line_no") > 1)
+    # Copies are removed first; the shuffle that does it also spreads the
+    # parsing below over all tasks, whatever the layout of the input files.
+    lines = lines.where(F.col("line_no") > 1).dropDuplicates(["path", "line_no"])
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     parts = F.split(text, ",", -1)
-    fields = F.struct(*[parts.getItem(i).alias(name) for i, name in enumerate(TICK_FIELDS)])
+    fields = F.struct(*[F.get(parts, i).alias(name) for i, name in enumerate(TICK_FIELDS)])
     typed = conform_tick_strings(fields, ("True", "False"))
     snapshot = snapshot_ts_from_path("path")
     ticker = F.regexp_extract("path", r"(?:^|/)data_([^/]+)\.csv$", 1)
