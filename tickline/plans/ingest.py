@@ -23,24 +23,23 @@ from tickline.sources.tables import archive_lines, fetch_log
 
 
 def ingest_fetch_log(fetch: DataFrame, target: str) -> dict[str, str]:
-    """Write ticks, quarantine and manifest for the runs in ``fetch``.
+    """Write ticks, quarantine and manifest for the runs and tickers in ``fetch``.
 
-    Each output is partitioned by run (ticks also by ticker) and written with
-    dynamic overwrite, so re-ingesting replaces only the partitions of the
-    runs and tickers present. The parsed elements are computed once and
-    reused for ticks and rejects.
+    All three are partitioned by run and ticker and written with dynamic
+    overwrite, so re-ingesting replaces exactly the (run, ticker) partitions
+    present in ``fetch``. The parsed elements are computed once and reused
+    for ticks and rejects.
     """
     spark = fetch.sparkSession
     elements = feed.feed_elements(fetch).persist()
     ticks = elements.where(F.col("ok")).select(*tick_store.TICK_COLUMNS)
     paths = {name: f"{target}/{name}" for name in ("ticks", "quarantine", "manifest")}
-    tick_store.write_ticks(ticks, paths["ticks"])
-    tick_store.write_by_run(feed.bad_pages(fetch, elements), paths["quarantine"])
-    stored = tick_store.read_ticks(spark, paths["ticks"])
     keys = fetch.select(*RUN_KEY).distinct()
-    stored = stored.join(keys, RUN_KEY, "left_semi")
+    tick_store.write_ticks(ticks, paths["ticks"])
+    tick_store.write_by_key(feed.bad_pages(fetch, elements), keys, paths["quarantine"])
+    stored = tick_store.read_ticks(spark, paths["ticks"]).join(keys, RUN_KEY, "left_semi")
     manifest = reports.snapshot_manifest(feed.requests(feed.attempt_log(fetch)), stored)
-    tick_store.write_by_run(manifest, paths["manifest"])
+    tick_store.write_by_key(manifest, keys, paths["manifest"])
     elements.unpersist()
     return paths
 

@@ -91,3 +91,39 @@ FETCH_LOG_SCHEMA = T.StructType(
         T.StructField("landed_at", T.TimestampType()),
     ]
 )
+
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_ts", T.TimestampNTZType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("total", T.LongType()),
+        T.StructField("pages_planned", T.IntegerType()),
+        T.StructField("pages_ok", T.IntegerType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("snapshot_ts", T.TimestampNTZType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("element", T.IntegerType()),
+    ]
+)
+
+GAP_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_ts", T.TimestampNTZType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("feed_pos", T.LongType()),
+        T.StructField("t", T.StringType()),
+        T.StructField("missing_bu", PRICE),
+        T.StructField("missing_sd", PRICE),
+    ]
+)

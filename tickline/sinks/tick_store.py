@@ -68,11 +68,27 @@ def read_ticks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_TICKS_SCHEMA).parquet(path).select(*TICK_COLUMNS)
 
 
-def write_by_run(df: DataFrame, path: str) -> None:
-    """Store a per-run report partitioned by run name (dynamic overwrite)."""
-    write_partitioned(_with_partition_columns(df), path, ["snapshot"])
-
-
-def read_by_run(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("snapshot", T.StringType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+def write_by_key(df: DataFrame, keys: DataFrame, path: str) -> None:
+    """Store rows keyed by (snapshot_ts, ticker), replacing every key in ``keys``.
+
+    Each key also gets one marker row (``_present`` false), so a key whose
+    rows are all gone still has its partition replaced; readers drop markers.
+    """
+    present = df.withColumn("_present", F.lit(True))
+    markers = keys.select("snapshot_ts", "ticker").distinct().withColumn("_present", F.lit(False))
+    both = present.unionByName(markers, allowMissingColumns=True)
+    write_partitioned(_with_partition_columns(both), path, ["snapshot", "ticker"])
+
+
+def read_by_key(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table written by ``write_by_key`` with its declared types."""
+    fields = [f for f in schema.fields if f.name != "ticker"]
+    full = T.StructType(
+        fields
+        + [
+            T.StructField("_present", T.BooleanType()),
+            T.StructField("snapshot", T.StringType()),
+            T.StructField("ticker", T.StringType()),
+        ]
+    )
+    return spark.read.schema(full).parquet(path).where(F.col("_present")).select(*schema.fieldNames())
