@@ -43,7 +43,9 @@ def with_trade_identity(ticks: DataFrame) -> DataFrame:
     dated = with_session_date(ticks)
     sided = dated.where(F.col("a").isNotNull()).withColumn("occ", F.lit(1))
     w = Window.partitionBy("snapshot_ts", "ticker", "t", "p", "v", "ba", "sa").orderBy(F.col("feed_pos").desc())
-    auction = dated.where(F.col("a").isNull()).withColumn("occ", F.row_number().over(w))
+    # dense_rank: a row stored twice for the same position (a snapshot added
+    # twice) keeps one occurrence number, so repeats change nothing.
+    auction = dated.where(F.col("a").isNull()).withColumn("occ", F.dense_rank().over(w))
     return sided.unionByName(auction)
 
 

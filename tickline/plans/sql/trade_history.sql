@@ -5,7 +5,7 @@ WITH dated AS (
     SELECT *, CAST(snapshot_ts - INTERVAL 9 HOUR AS DATE) AS session_date FROM all_ticks
 ), ident AS (
     SELECT *, CASE WHEN a IS NOT NULL THEN 1
-                   ELSE row_number() OVER (PARTITION BY snapshot_ts, ticker, t, p, v, ba, sa, a IS NULL
+                   ELSE dense_rank() OVER (PARTITION BY snapshot_ts, ticker, t, p, v, ba, sa, a IS NULL
                                            ORDER BY feed_pos DESC) END AS occ
     FROM dated
 )
