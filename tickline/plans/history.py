@@ -96,7 +96,7 @@ def gap_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ticks = loaders.every_tick(spark, base_dir)
     gaps = checks.find_feed_gaps(ticks)
-    block_prev = checks._chronological(ticks.select("snapshot_ts", "ticker", "feed_pos", "ba", "sa"), prev=["ba", "sa"])
+    block_prev = checks.chronological_scan(ticks.select("snapshot_ts", "ticker", "feed_pos", "ba", "sa"), prev=["ba", "sa"])
     bounds = block_prev.select(
         "snapshot_ts", "ticker", "feed_pos",
         (F.col("prev_ba") + F.col("prev_sa")).alias("lo"), (F.col("ba") + F.col("sa")).alias("hi"),

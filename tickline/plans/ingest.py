@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import feed, reports
+from tickline.plans.loaders import ingested_ticks
 from tickline.schema import RUN_KEY
 from tickline.session import work_dir
 from tickline.sinks import csv_snapshots, jdbc, tick_store
@@ -61,8 +62,7 @@ def publish_ticks(ticks: DataFrame, uri: str) -> DataFrame:
 
 
 def publish_snapshot_objects(spark: SparkSession, base_dir: str, uri: str | None = None) -> DataFrame:
-    from tickline.plans.loaders import ingested_ticks
-
+    """Publish the ingested ticks under ``uri`` and return them read back."""
     uri = uri or work_dir(spark, "published")
     return publish_ticks(ingested_ticks(spark, base_dir), uri)
 
@@ -70,8 +70,6 @@ def publish_snapshot_objects(spark: SparkSession, base_dir: str, uri: str | None
 def export_snapshot_csv(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Write every run's ticks as per-ticker CSV files under ``root`` and
     return the written lines (path, line_no, line)."""
-    from tickline.plans.loaders import ingested_ticks
-
     root = root or work_dir(spark, "csv-snapshots")
     csv_snapshots.write_snapshot_csv(ingested_ticks(spark, base_dir), root)
     return csv_snapshots.read_snapshot_csv(spark, root)
@@ -80,8 +78,6 @@ def export_snapshot_csv(spark: SparkSession, base_dir: str, root: str | None = N
 def write_snapshot_jdbc(spark: SparkSession, base_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
     """Store each run in its own database table and return all tables read
     back. Without ``url`` an in-process embedded database is used."""
-    from tickline.plans.loaders import ingested_ticks
-
     url = url or jdbc.embedded_database_url()
     ticks = ingested_ticks(spark, base_dir)
     tables = jdbc.write_snapshot_tables(ticks, url, properties)

@@ -19,7 +19,7 @@ from tickline.operators import analytics, checks, feed
 from tickline.operators.trades import consolidate, with_trade_identity
 from tickline.schema import GAP_SCHEMA, PRICE, RUN_KEY, TRADE_ATTRS, TRADE_KEY
 from tickline.sinks import tick_store
-from tickline.streaming.fetch_stream import StreamOutput, affected_ticks
+from tickline.streaming.fetch_stream import StreamOutput, affected_ticks, read_landed
 
 # How long state is kept, in snapshot time (new trades) or event time (bars).
 STATE_HORIZON = "INTERVAL 24 HOURS"
@@ -237,8 +237,6 @@ class FetchHealth(StreamOutput):
     path = "fetch_health"
 
     def update(self, spark, root, batch_id, keys, runs):
-        from tickline.streaming.fetch_stream import read_landed
-
         landed = read_landed(spark, root, runs).join(keys, RUN_KEY, "left_semi")
         attempts = feed.attempt_log(landed).withColumn("snapshot", snapshot_name("snapshot_ts"))
         # Keyed by (run, ticker): the affected keys' attempts are recomputed
