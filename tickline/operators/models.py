@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickline.operators.sequence import ordered_scan
 from tickline.operators.trades import trade_order
-from tickline.session import ship_package
+from tickline.session import ensure_checkpoint_dir, ship_package
 
 MIN_COMMON_SESSIONS = 10
 TICKERS_PER_BLOCK = 256
@@ -122,9 +123,11 @@ def kmeans_profiles(profile: DataFrame, k_max: int = 4, max_rounds: int = 100) -
         F.map_from_entries(F.collect_list(F.struct("bucket", "share"))).alias("m"), F.sum("volume").alias("total")
     )
     vec = F.array(*[F.coalesce(F.col("m")[b], F.lit(0.0)) for b in buckets])
-    vectors = vectors.select("ticker", "total", vec.alias("x")).persist()
+    ensure_checkpoint_dir(spark)
+    vectors = vectors.select("ticker", "total", vec.alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
     k = min(k_max, vectors.count())
     if k == 0:
+        vectors.unpersist()
         return spark.createDataFrame([], "ticker STRING, cluster INT, distance DOUBLE")
     starts = vectors.orderBy(F.col("total").desc(), F.col("ticker")).limit(k).collect()
     centres = [list(r["x"]) for r in starts]
@@ -161,7 +164,8 @@ def kmeans_profiles(profile: DataFrame, k_max: int = 4, max_rounds: int = 100) -
         if changed == 0:
             break
     cluster, dist = assign(centres)
-    out = vectors.select("ticker", cluster.cast("int").alias("cluster"), dist.alias("distance"))
+    out = vectors.select("ticker", cluster.cast("int").alias("cluster"), dist.alias("distance")).checkpoint(eager=True)
+    vectors.unpersist()
     return out
 
 
@@ -190,17 +194,24 @@ def side_features(trades: DataFrame) -> DataFrame:
 
 def trade_side_model(trades: DataFrame, split_date: str = SIDE_SPLIT_DATE) -> DataFrame:
     """Train on sessions before ``split_date``, test on the rest; accuracy per ticker."""
+    ensure_checkpoint_dir(trades.sparkSession)
     feats = side_features(trades)
     cols = ["pcp_sign", "up", "down", "prev_buy", "prev_sign", "log_v", "cp_sign"]
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
-    train = assembled.where(F.col("session_date") < F.lit(split_date).cast("date"))
-    test = assembled.where(F.col("session_date") >= F.lit(split_date).cast("date"))
-    model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, seed=7).fit(train)
-    scored = model.transform(test)
-    return scored.groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-    )
+    # Training makes several passes; the features are kept (memory, then
+    # disk) so the trade history is computed once.
+    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = assembled.where(F.col("session_date") < F.lit(split_date).cast("date"))
+        test = assembled.where(F.col("session_date") >= F.lit(split_date).cast("date"))
+        model = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=20, seed=7).fit(train)
+        scored = model.transform(test)
+        result = scored.groupBy("ticker").agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        )
+        return result.checkpoint(eager=True)
+    finally:
+        assembled.unpersist()
 
 
 def fetch_failure_model(attempts: DataFrame) -> DataFrame:

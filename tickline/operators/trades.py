@@ -32,21 +32,25 @@ def all_ticks(feed: DataFrame, archive: DataFrame) -> DataFrame:
     return feed.select(*TICK_COLUMNS).unionByName(archive.select(*TICK_COLUMNS))
 
 
+# Trade values shared by every copy of a trade; hash-partitioning ticks on
+# them serves both the occurrence numbering and the consolidation below with
+# a single shuffle, and a trade's group stays small.
+TRADE_VALUES = ["ticker", "t", "p", "v", "ba", "sa"]
+
+
 def with_trade_identity(ticks: DataFrame) -> DataFrame:
     """Add ``session_date`` and ``occ``.
 
     ``occ`` is 1 for a trade with a side. Auction rows (NULL ``a``) of one run
     and ticker that agree on t, p, v, ba and sa are numbered from the oldest
-    (highest ``feed_pos``). Only auction rows go through the window, and its
-    partition includes the trade values, so groups stay small.
+    (highest ``feed_pos``). The window's partition includes the trade values,
+    so groups stay small. ``dense_rank``: a row stored twice for the same
+    position (a snapshot added twice) keeps one number, so repeats change
+    nothing.
     """
     dated = with_session_date(ticks)
-    sided = dated.where(F.col("a").isNotNull()).withColumn("occ", F.lit(1))
-    w = Window.partitionBy("snapshot_ts", "ticker", "t", "p", "v", "ba", "sa").orderBy(F.col("feed_pos").desc())
-    # dense_rank: a row stored twice for the same position (a snapshot added
-    # twice) keeps one occurrence number, so repeats change nothing.
-    auction = dated.where(F.col("a").isNull()).withColumn("occ", F.dense_rank().over(w))
-    return sided.unionByName(auction)
+    w = Window.partitionBy("snapshot_ts", *TRADE_VALUES, F.col("a").isNull()).orderBy(F.col("feed_pos").desc())
+    return dated.withColumn("occ", F.when(F.col("a").isNotNull(), F.lit(1)).otherwise(F.dense_rank().over(w)))
 
 
 def consolidate(ticks: DataFrame) -> DataFrame:
@@ -57,9 +61,7 @@ def consolidate(ticks: DataFrame) -> DataFrame:
     result ignores snapshot order and repeats. One shuffle, by trade key;
     a trade's group is only as large as the number of snapshots showing it.
     """
-    # Both aggregations below group by the trade key (the first also by run),
-    # so one hash partitioning by trade key serves both.
-    ident = with_trade_identity(ticks).repartition(*TRADE_KEY)
+    ident = with_trade_identity(ticks.repartition(*TRADE_VALUES))
     per_run = ident.groupBy(*TRADE_KEY, "snapshot_ts").agg(
         F.max_by(F.struct(*TRADE_ATTRS), -F.col("feed_pos")).alias("attrs"),
     )
