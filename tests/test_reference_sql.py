@@ -12,6 +12,7 @@ import pytest
 
 from tickline.plans import feed_reports, history, ingest, market, watchlists
 from tickline.plans.sql import reference_sql
+from tickline.streaming import jobs as streams
 
 JOBS = {
     "ingest_snapshot": ingest.ingest_snapshot,
@@ -21,6 +22,21 @@ JOBS = {
     "watchlist_from_text": watchlists.watchlist_from_text,
     "consolidate_trades": history.consolidate_trades,
     "daily_ohlcv": market.daily_ohlcv,
+    "find_feed_gaps": history.find_feed_gaps,
+    "check_side_volumes": history.check_side_volumes,
+    "check_tick_change": history.check_tick_change,
+    "flag_large_trades": history.flag_large_trades,
+    "check_reference_change": history.check_reference_change,
+    "session_vwap": market.session_vwap,
+    "minute_bars": market.minute_bars,
+}
+# Streams equal their batch SQL; run on the smallest table set only.
+STREAMS = {
+    "ingest_stream": streams.ingest_stream,
+    "stream_gap_alerts": streams.stream_gap_alerts,
+    "stream_session_totals": streams.stream_session_totals,
+    "stream_minute_bars": streams.stream_minute_bars,
+    "stream_fetch_health": streams.stream_fetch_health,
 }
 TABLES = ["page_fetches", "archive_lines", "watchlist_lines", "category_bodies", "ref_prices"]
 
@@ -35,9 +51,7 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, table_set, name):
+def _check(spark, data_dir, table_set, name, job):
     base = os.path.join(data_dir, table_set)
     if not os.path.isdir(base):
         base = os.path.join(os.path.dirname(data_dir.rstrip("/")), table_set)
@@ -48,5 +62,16 @@ def test_job_matches_reference_sql(spark, data_dir, table_set, name):
     cur = con.execute(reference_sql()[name])
     cols = [c[0] for c in cur.description]
     expected = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=repr)
-    got = sorted((tuple(_norm(r[c]) for c in cols) for r in JOBS[name](spark, base).collect()), key=repr)
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in job(spark, base).collect()), key=repr)
     assert got == expected
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, data_dir, table_set, name):
+    _check(spark, data_dir, table_set, name, JOBS[name])
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_matches_reference_sql(spark, data_dir, name):
+    _check(spark, data_dir, "sf0.001", name, STREAMS[name])

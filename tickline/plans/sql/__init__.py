@@ -32,6 +32,10 @@ def trade_history() -> str:
     return with_views("trade_history", all_ticks=all_ticks())
 
 
+def feed_trade_history() -> str:
+    return with_views("trade_history", all_ticks=feed_ticks())
+
+
 QUERIES = {
     "ingest_snapshot": feed_ticks,
     "read_snapshot_archive": lambda: load("archive_ticks"),
@@ -40,6 +44,18 @@ QUERIES = {
     "watchlist_from_text": lambda: load("clean_watchlist"),
     "consolidate_trades": trade_history,
     "daily_ohlcv": lambda: with_views("daily_bars", trades=trade_history()),
+    "find_feed_gaps": lambda: with_views("feed_gaps", ticks=all_ticks()),
+    "stream_gap_alerts": lambda: with_views("feed_gaps", ticks=feed_ticks()),
+    "check_side_volumes": lambda: with_views("side_volume_check", ticks=feed_ticks()),
+    "check_tick_change": lambda: with_views("tick_change_check", ticks=feed_ticks()),
+    "flag_large_trades": lambda: with_views("large_trade_check", ticks=feed_ticks()),
+    "check_reference_change": lambda: with_views("reference_change_check", ticks=feed_ticks()),
+    "stream_session_totals": lambda: with_views("session_totals", trades=feed_trade_history()),
+    "session_vwap": lambda: with_views("session_vwap", trades=trade_history()),
+    "minute_bars": lambda: with_views("minute_bars", trades=trade_history()),
+    "stream_minute_bars": lambda: with_views("minute_bars", trades=feed_trade_history()),
+    "stream_fetch_health": lambda: load("fetch_health"),
+    "ingest_stream": feed_ticks,
 }
 
 
