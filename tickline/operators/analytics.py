@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickline.functions.columns import event_ts
 from tickline.operators.sequence import ordered_scan
 from tickline.operators.trades import trade_order
+from tickline.schema import TICK_COLUMNS
 
 TOP_K = 10
 
@@ -197,4 +198,4 @@ def trades_as_of(ticks: DataFrame, as_of: str) -> DataFrame:
     cut = F.lit(as_of).cast("timestamp_ntz")
     eligible = ticks.where(F.col("snapshot_ts") <= cut)
     latest = eligible.groupBy("ticker").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return eligible.join(latest, ["ticker", "snapshot_ts"], "left_semi")
+    return eligible.join(latest, ["ticker", "snapshot_ts"], "left_semi").select(*TICK_COLUMNS)
