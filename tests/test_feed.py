@@ -98,3 +98,22 @@ def test_probe_totals_and_page_plan(spark, fetches):
 def test_pages_planned(spark, total, expected):
     got = spark.range(1).select(feed.pages_planned(F.lit(total)).alias("n")).first().n
     assert got == expected
+
+
+def test_latency_percentiles_nearest_rank(spark):
+    import datetime as dt
+
+    from tickline.operators.reports import fetch_latency_stats
+
+    base = dt.datetime(2024, 3, 4, 3, 30, tzinfo=dt.timezone.utc)
+    # Latencies 0.1 s .. 1.0 s for ten attempts of one run and stage (made up).
+    rows = [
+        (i, dt.datetime(2024, 3, 4, 10, 30), "probe", 200, base, base + dt.timedelta(milliseconds=100 * (i + 1)))
+        for i in range(10)
+    ]
+    df = spark.createDataFrame(
+        rows, "fetch_id BIGINT, snapshot_ts TIMESTAMP_NTZ, stage STRING, http_status INT, started_at TIMESTAMP, ended_at TIMESTAMP"
+    )
+    r = fetch_latency_stats(df).first()
+    # Nearest rank: ceil(0.5 * 10) = 5, ceil(0.9 * 10) = 9, ceil(0.99 * 10) = 10.
+    assert (r.n, r.p50, r.p90, r.p99, r.max) == (10, 0.5, 0.9, 1.0, 1.0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions.columns import event_ts, session_date
 from tickline.operators.feed import REQUEST_KEY, pages_planned
+from tickline.operators.sequence import ordered_scan
 from tickline.schema import TRADE_KEY
 from tickline.sources.archive import archive_layout
 
@@ -111,22 +112,39 @@ def run_summary(attempts: DataFrame, manifest: DataFrame, watchlist: DataFrame)
     )
 
 
+# Percentiles reported, as fractions num / 100 (exact integer arithmetic).
+LATENCY_PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
+
+
 def fetch_latency_stats(attempts: DataFrame) -> DataFrame:
     """Exact nearest-rank latency percentiles per run and stage.
 
-    ``percentile_disc`` gives the smallest latency L with at least q of the
-    values at most L, the nearest-rank definition.
+    The q-th percentile of n latencies is the value at rank ceil(q * n) in
+    ascending order. Ranks come from the block-split ordered scan (blocks of
+    one millisecond of latency), so no run's latencies are gathered in one
+    task; the wanted ranks are then picked with an equi-join.
     """
     lat = attempts.where(F.col("http_status").isNotNull()).select(
-        "snapshot_ts", "stage", _seconds(F.col("ended_at"), F.col("started_at")).alias("latency")
+        "snapshot_ts", "stage", "fetch_id", _seconds(F.col("ended_at"), F.col("started_at")).alias("latency")
     )
-    return lat.groupBy("snapshot_ts", "stage").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY latency)").alias("p90"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY latency)").alias("p99"),
-        F.max("latency").alias("max"),
+    keys = ["snapshot_ts", "stage"]
+    counts = lat.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("latency").alias("max"))
+    ranked = ordered_scan(
+        lat, keys, F.floor(F.col("latency") * 1000), [F.col("latency"), F.col("fetch_id")], row_number="rank"
     )
+    wanted = counts.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("q"), F.expr(f"(n * {pct} + 99) div 100").alias("rank"))
+                    for name, pct in LATENCY_PERCENTILES.items()
+                ]
+            )
+        ).alias("w"),
+    ).select(*keys, "w.q", "w.rank")
+    picked = ranked.join(wanted, [*keys, "rank"]).groupBy(*keys).pivot("q", list(LATENCY_PERCENTILES)).agg(F.first("latency"))
+    return counts.join(picked, keys).select(*keys, "n", *LATENCY_PERCENTILES, "max")
 
 
 def late_landings(attempts: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:

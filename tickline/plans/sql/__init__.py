@@ -56,6 +56,7 @@ QUERIES = {
     "stream_minute_bars": lambda: with_views("minute_bars", trades=feed_trade_history()),
     "stream_fetch_health": lambda: load("fetch_health"),
     "ingest_stream": feed_ticks,
+    "fetch_latency_stats": lambda: load("fetch_latency"),
 }
 
 
