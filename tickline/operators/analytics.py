@@ -141,7 +141,9 @@ def with_trade_seq(trades: DataFrame) -> DataFrame:
     the previous trade's price. Blocks are minutes of ``t``, so a busy
     ticker's session is spread over many tasks."""
     block = F.substring("t", 1, 5)
-    return ordered_scan(trades, ["ticker", "session_date"], block, trade_order(), prev=["p"], row_number="seq")
+    return ordered_scan(
+        trades, ["ticker", "session_date"], block, trade_order(), prev=["p"], row_number="seq", last_key=_order_key()
+    )
 
 
 def price_streaks(trades: DataFrame) -> DataFrame:

@@ -177,7 +177,10 @@ def side_features(trades: DataFrame) -> DataFrame:
     its ticker and session: sign of the price change, the previous trade's
     side and price change, and trade size."""
     cont = trades.where(F.col("a").isNotNull())
-    scanned = ordered_scan(cont, ["ticker", "session_date"], F.substring("t", 1, 5), trade_order(), prev=["a", "pcp"])
+    last = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(trade_order())])
+    scanned = ordered_scan(
+        cont, ["ticker", "session_date"], F.substring("t", 1, 5), trade_order(), prev=["a", "pcp"], last_key=last
+    )
     return scanned.select(
         "ticker",
         "session_date",
