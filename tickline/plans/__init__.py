@@ -1,0 +1 @@
+"""Jobs: functions of (spark, base_dir) returning a DataFrame."""

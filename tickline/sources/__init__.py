@@ -1,0 +1 @@
+"""Inputs: landed tables, watchlists, the CSV snapshot archive and the distributed page fetcher."""
