@@ -57,6 +57,15 @@ QUERIES = {
     "stream_fetch_health": lambda: load("fetch_health"),
     "ingest_stream": feed_ticks,
     "fetch_latency_stats": lambda: load("fetch_latency"),
+    "side_imbalance": lambda: with_views("side_imbalance", trades=trade_history()),
+    "auction_summary": lambda: with_views("auction_summary", trades=trade_history()),
+    "trade_size_histogram": lambda: with_views("trade_size_histogram", trades=trade_history()),
+    "market_breadth": lambda: with_views("market_breadth", trades=trade_history()),
+    "top_tickers_by_value": lambda: with_views(
+        "top_tickers", bars=with_views("daily_bars", trades=trade_history())
+    ),
+    "paging_duplicates": lambda: with_views("paging_duplicates", ticks=feed_ticks()),
+    "diff_snapshots": lambda: with_views("snapshot_diffs", all_ticks=all_ticks()),
 }
 
 
