@@ -107,3 +107,17 @@ def test_price_streaks_cover_every_trade(spark):
     trades = consolidate(spark.createDataFrame(s1 + s2 + s3, TICKS_SCHEMA))
     streaks = sorted((r.first_seq, r.last_seq, r.p, r.n_trades) for r in analytics.price_streaks(trades).collect())
     assert streaks == [(1, 4, D("20000.00"), 4), (5, 5, D("20100.00"), 1), (6, 6, D("20200.00"), 1)]
+
+
+def test_paging_duplicates_point_to_the_newest_copy(spark):
+    # A tick repeated on the next page (offset paging over a growing feed).
+    rows = [
+        row(S1, 0, 20100, 100, "BU", 400, 200, "10:05:00"),
+        row(S1, 1, 20000, 200, "SD", 300, 200, "10:01:00"),
+        row(S1, 2, 20000, 200, "SD", 300, 200, "10:01:00"),
+        row(S1, 3, 20000, 500, None, 0, 0, "09:15:00"),
+        row(S1, 4, 20000, 500, None, 0, 0, "09:15:00"),
+        row(S1, 5, 20000, 500, None, 0, 0, "09:15:00"),
+    ]
+    dups = sorted((r.feed_pos, r.first_feed_pos) for r in checks.paging_duplicates(spark.createDataFrame(rows, TICKS_SCHEMA)).collect())
+    assert dups == [(2, 1), (4, 3), (5, 3)]
