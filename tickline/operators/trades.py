@@ -90,6 +90,3 @@ def trade_order() -> list[F.Column]:
         F.col("occ"),
     ]
 
-
-def with_trade_identity_columns(ticks: DataFrame) -> DataFrame:
-    return with_trade_identity(ticks).select(*TICK_COLUMNS, "session_date", "occ")
