@@ -117,3 +117,17 @@ def test_latency_percentiles_nearest_rank(spark):
     r = fetch_latency_stats(df).first()
     # Nearest rank: ceil(0.5 * 10) = 5, ceil(0.9 * 10) = 9, ceil(0.99 * 10) = 10.
     assert (r.n, r.p50, r.p90, r.p99, r.max) == (10, 0.5, 0.9, 1.0, 1.0)
+
+
+def test_run_summary_batches_and_whole_run(spark, fetches):
+    watchlist = spark.createDataFrame([(0, "AAA", 0), (1, "BBB", 0), (50, "CCC", 1)], "list_pos BIGINT, ticker STRING, batch_no INT")
+    attempts = feed.attempt_log(fetches)
+    manifest = reports.snapshot_manifest(feed.requests(attempts), feed.feed_ticks(fetches))
+    rows = {r.batch_no: r for r in reports.run_summary(attempts, manifest, watchlist).collect()}
+    assert set(rows) == {0, 1, None}
+    # Batch 0 holds AAA (complete) and BBB (failed): partial.
+    assert (rows[0].n_tickers, rows[0].n_attempts, rows[0].state) == (2, 7, "partial")
+    assert (rows[1].n_tickers, rows[1].state) == (1, "complete")
+    # The whole run also counts DDD and EEE, which are not on the watchlist.
+    assert (rows[None].n_tickers, rows[None].n_attempts) == (5, 12)
+    assert rows[None].seconds_ceil == 12 and rows[None].seconds > 11
