@@ -131,3 +131,16 @@ def test_run_summary_batches_and_whole_run(spark, fetches):
     # The whole run also counts DDD and EEE, which are not on the watchlist.
     assert (rows[None].n_tickers, rows[None].n_attempts) == (5, 12)
     assert rows[None].seconds_ceil == 12 and rows[None].seconds > 11
+
+
+def test_retries_copies_and_late_landings(spark, fetches):
+    outcomes = {(r.ticker, r.stage, r.page): r for r in reports.retry_outcomes(feed.requests(feed.attempt_log(fetches))).collect()}
+    aaa0 = outcomes[("AAA", "page", 0)]
+    assert (aaa0.attempts, aaa0.first_status, aaa0.succeeded, aaa0.success_attempt) == (2, 429, True, 2)
+    bbb = outcomes[("BBB", "probe", 0)]
+    assert (bbb.attempts, bbb.first_status, bbb.succeeded, bbb.success_attempt) == (2, None, False, None)
+    copies = [(r.fetch_id, r.copies, r.page) for r in reports.duplicate_landings(fetches).collect()]
+    assert copies == [(5, 2, 1)]
+    # Every attempt landed ten seconds after it ended: none is late by an hour.
+    assert reports.late_landings(feed.attempt_log(fetches)).count() == 0
+    assert reports.late_landings(feed.attempt_log(fetches), late_after_seconds=5).count() == 5
