@@ -144,3 +144,17 @@ def test_retries_copies_and_late_landings(spark, fetches):
     # Every attempt landed ten seconds after it ended: none is late by an hour.
     assert reports.late_landings(feed.attempt_log(fetches)).count() == 0
     assert reports.late_landings(feed.attempt_log(fetches), late_after_seconds=5).count() == 5
+
+
+def test_feed_completeness_counts_repeats(spark, fetches):
+    from tickline.operators import checks
+    from tickline.operators.trades import with_trade_identity
+
+    ticks = feed.feed_ticks(fetches)
+    rows = {r.ticker: r for r in reports.feed_completeness(feed.requests(feed.attempt_log(fetches)), with_trade_identity(ticks)).collect()}
+    # Ticks i and i + 60 of page 0 are equal, so 40 of AAA's 102 rows repeat a trade.
+    aaa = rows["AAA"]
+    assert (aaa.probe_total, aaa.last_total, aaa.n_rows, aaa.n_distinct, aaa.n_repeated) == (102, 102, 102, 62, 40)
+    assert "BBB" not in rows  # its probe never succeeded
+    dups = checks.paging_duplicates(ticks).collect()
+    assert len(dups) == 40 and all(r.feed_pos == r.first_feed_pos + 60 for r in dups)
