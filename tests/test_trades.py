@@ -121,3 +121,17 @@ def test_paging_duplicates_point_to_the_newest_copy(spark):
     ]
     dups = sorted((r.feed_pos, r.first_feed_pos) for r in checks.paging_duplicates(spark.createDataFrame(rows, TICKS_SCHEMA)).collect())
     assert dups == [(2, 1), (4, 3), (5, 3)]
+
+
+def test_validate_ticks_lists_each_broken_rule(spark):
+    refs = spark.createDataFrame(
+        [(dt.date(2024, 3, 4), "AAA", D(20000), dt.datetime(2024, 3, 4, 1, 0, tzinfo=dt.timezone.utc))],
+        "session_date DATE, ticker STRING, ref_price DECIMAL(18,2), published_at TIMESTAMP",
+    )
+    rows = [
+        row(S1, 0, 20100, 150, "XX", 0, 0, "10:05:00", pcp=100),  # volume, side
+        row(S1, 1, 20000, 200, None, 0, 0, "25:00:00", cp=5),  # time, reference
+        row(S1, 2, 20000, 300, None, 0, 0, "09:15:00"),  # valid
+    ]
+    got = sorted((r.feed_pos, r.rule) for r in checks.validate_ticks(spark.createDataFrame(rows, TICKS_SCHEMA), refs).collect())
+    assert got == [(0, "side"), (0, "volume"), (1, "reference"), (1, "time")]
