@@ -135,3 +135,12 @@ def test_validate_ticks_lists_each_broken_rule(spark):
     ]
     got = sorted((r.feed_pos, r.rule) for r in checks.validate_ticks(spark.createDataFrame(rows, TICKS_SCHEMA), refs).collect())
     assert got == [(0, "side"), (0, "volume"), (1, "reference"), (1, "time")]
+
+
+def test_gap_closed_by_an_earlier_snapshot(spark):
+    from tickline.operators.closure import gap_closure
+
+    s1, s2, s3 = snapshots()
+    rows = gap_closure(spark.createDataFrame(s1 + s2 + s3, TICKS_SCHEMA)).collect()
+    # S3 lacks the 10:05 buyer trade of 100 that S1 and S2 held.
+    assert [(r.snapshot_ts, r.feed_pos, r.missing_bu, r.found_bu, r.closed) for r in rows] == [(S3, 0, D("100.00"), D("100.00"), True)]

@@ -7,10 +7,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators import checks, reports
-from tickline.operators.trades import consolidate, session_dates, with_trade_identity
+from tickline.operators import checks, closure, reports
+from tickline.operators.trades import session_dates
 from tickline.plans import loaders
-from tickline.schema import PRICE, TRADE_KEY
 from tickline.sources.archive import parse_archive_lines
 from tickline.session import ensure_checkpoint_dir
 from tickline.sources.tables import archive_lines, ref_prices
@@ -89,43 +88,11 @@ def capture_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gap_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each feed gap: do trades seen in other snapshots account for it?
-
-    Candidates are trades of the same ticker and session whose ba + sa lies
-    strictly between the running totals around the gap and that the gap's
-    snapshot does not hold. Gaps and their bounds come from one ordered
-    scan; the range condition is evaluated after an equi-join on (ticker,
-    session) with the gap rows, a small side; trades the gap's own snapshot
-    holds are removed by an anti-join on the trade key. The ticks feed three
-    branches, so they are kept (memory, then disk) for the job.
-    """
+    The ticks feed several branches, so they are kept (memory, then disk)
+    for the job and the result is checkpointed."""
     ensure_checkpoint_dir(spark)
     ticks = loaders.every_tick(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scanned = checks.chronological_scan(
-            ticks.select("snapshot_ts", "ticker", "feed_pos", "t", "a", "v", "ba", "sa"), prev=["ba", "sa"]
-        )
-        gaps = checks.gaps_from_scan(scanned).withColumn(
-            "session_date", F.to_date(F.col("snapshot_ts") - F.expr("INTERVAL 9 HOURS"))
-        )
-        trades = consolidate(ticks)
-        held = with_trade_identity(ticks).select("snapshot_ts", *TRADE_KEY).distinct()
-        cand = gaps.select("snapshot_ts", "ticker", "feed_pos", "session_date", "lo", "hi").join(
-            trades.select(*TRADE_KEY), ["ticker", "session_date"]
-        ).where((F.col("ba") + F.col("sa") > F.col("lo")) & (F.col("ba") + F.col("sa") < F.col("hi")))
-        cond = [cand[c].eqNullSafe(held[c]) for c in TRADE_KEY] + [cand["snapshot_ts"] == held["snapshot_ts"]]
-        cand = cand.join(held, cond, "left_anti")
-        found = cand.groupBy("snapshot_ts", "ticker", "feed_pos").agg(
-            F.sum(F.when(F.col("a") == "BU", F.col("v")).otherwise(F.lit(0))).alias("found_bu"),
-            F.sum(F.when(F.col("a") == "SD", F.col("v")).otherwise(F.lit(0))).alias("found_sd"),
-        )
-        out = gaps.join(found, ["snapshot_ts", "ticker", "feed_pos"], "left").select(
-            "snapshot_ts", "ticker", "feed_pos", "missing_bu", "missing_sd",
-            F.coalesce("found_bu", F.lit(0)).cast(PRICE).alias("found_bu"),
-            F.coalesce("found_sd", F.lit(0)).cast(PRICE).alias("found_sd"),
-        )
-        out = out.withColumn(
-            "closed", (F.col("found_bu") == F.col("missing_bu")) & (F.col("found_sd") == F.col("missing_sd"))
-        )
-        return out.checkpoint(eager=True)
+        return closure.gap_closure(ticks).checkpoint(eager=True)
     finally:
         ticks.unpersist()
