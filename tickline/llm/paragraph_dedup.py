@@ -69,6 +69,7 @@ def _describe(with_shingles: bool, least: int):
                     n = len(words) - SHINGLE + 1
                     shingles = map(b" ".join, zip(*(words[i:] for i in range(SHINGLE))))
                     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64, n)
+                    permuted = None if with_shingles else hashes * _FACTORS[:, None]
                     for number, first, end in found:
                         own = hashes[first : end - SHINGLE + 1]
                         # The digest covers every shingle, so equal digests mean equal paragraphs.
@@ -77,8 +78,7 @@ def _describe(with_shingles: bool, least: int):
                         if with_shingles:
                             data.append(np.unique(own).tobytes())
                         else:
-                            least_values = [(own * f).min() for f in _FACTORS]
-                            data.append(np.array(least_values).tobytes())
+                            data.append(permuted[:, first : end - SHINGLE + 1].min(1).tobytes())
                 columns = zip(*out) if out else [[]] * 5
                 types = batch.column(0).type, pa.int32(), pa.int32(), pa.int32(), pa.int64()
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types)), pa.array(data, pa.binary())], ["key", "line", "first", "n_words", "digest", "data"])
