@@ -1,11 +1,11 @@
 """Repeated passages by MinHash over paragraphs.
 
-A paragraph is a line of text; one of several sentences also counts without
-its first and without its last sentence, so that a passage pasted behind a
-heading meets its copies. Signatures of word shingles are banded so that
-paragraphs as similar as asked for share a band almost surely. Those that
-share one are compared by exact Jaccard similarity, links form components,
-and of every component one paragraph stays.
+A paragraph is a line of text. Its word shingles give a signature, banded so
+that paragraphs as similar as asked for share a band almost surely. Those that
+share one are compared by exact Jaccard similarity, links form components, and
+one paragraph of every component stays. Passages pasted inside other
+paragraphs are found by the runs of whole sentences that start at each
+sentence: equal runs in different texts are a component of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from tickline.session import ensure_checkpoint_dir, ship_package
 SHINGLE = 5
 #: Shorter paragraphs (headings, licence lines) may repeat.
 LEAST_WORDS = 40
+#: Words from which a run of whole sentences counts as a passage.
+RUN_WORDS = 25
 #: Two paragraphs with similarity 0.8 share one of six bands of three values in 98.6 % of cases.
 BANDS, BAND_ROWS = 6, 3
 SENTENCE_END = (b".", b"!", b"?")
@@ -35,53 +37,57 @@ _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def paragraphs(text: str, least: int = LEAST_WORDS) -> tuple[list[bytes], list[tuple[int, int, int]]]:
-    """The text's lower-case words, and line number, first and end word of each paragraph."""
+def paragraphs(text: str, least: int = LEAST_WORDS) -> tuple[list[bytes], list[tuple[int, int]], list[tuple[int, int]]]:
+    """The text's lower-case words, first and end word of each paragraph, and of each run of sentences."""
     words: list[bytes] = []
-    found = []
-    for number, line in enumerate(text.encode().lower().split(b"\n")):
+    lines = []
+    ends = []
+    for line in text.encode().lower().split(b"\n"):
         own = line.split()
-        first, end = len(words), len(words) + len(own)
-        words += own
-        if len(own) >= least:
-            found.append((number, first, end))
-            behind = next((i for i, w in enumerate(own[:-1], 1) if w.endswith(SENTENCE_END)), 0)
-            before = next((i for i in range(len(own) - 1, 0, -1) if own[i - 1].endswith(SENTENCE_END)), 0)
-            if behind and len(own) - behind >= least:
-                found.append((number, first + behind, end))
-            if before >= least:
-                found.append((number, first, first + before))
-    return words, found
+        if own:
+            first = len(words)
+            words += own
+            ends += [i for i, w in enumerate(own[:-1], first + 1) if w.endswith(SENTENCE_END)]
+            ends.append(len(words))
+            if len(own) >= least:
+                lines.append((first, len(words)))
+    runs, end = [], 0
+    for start in [0, *ends[:-1]] if ends else ():
+        while end < len(ends) and ends[end] - start < RUN_WORDS:
+            end += 1
+        if end == len(ends):
+            break
+        runs.append((start, ends[end]))
+    return words, lines, runs
+
+
+def _signed(value: int) -> int:
+    return value - (value >> 63 << 64)
 
 
 def _describe(with_shingles: bool, least: int):
-    """Rows for the paragraphs of (key, text): where they are, a digest, and band keys or shingles."""
+    """Rows for the paragraphs of (key, text): where they are, a digest, and a signature or the shingles.
+
+    Runs of sentences are listed along with the signatures, without data.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                out, data = [], []
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                out = []
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    words, found = paragraphs(text or "", least)
-                    if not found:
-                        continue
-                    n = len(words) - SHINGLE + 1
-                    shingles = map(b" ".join, zip(*(words[i:] for i in range(SHINGLE))))
-                    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64, n)
-                    permuted = None if with_shingles else hashes * _FACTORS[:, None]
-                    for number, first, end in found:
-                        own = hashes[first : end - SHINGLE + 1]
-                        # The digest covers every shingle, so equal digests mean equal paragraphs.
-                        digest = xxhash.xxh64_intdigest(own.tobytes())
-                        out.append((key, number, first, end - first, digest - (digest >> 63 << 64)))
-                        if with_shingles:
-                            data.append(np.unique(own).tobytes())
-                        else:
-                            data.append(permuted[:, first : end - SHINGLE + 1].min(1).tobytes())
+                    words, lines, runs = paragraphs(text or "", least)
+                    for first, end in lines:
+                        shingles = map(b" ".join, zip(*(words[first + i : end] for i in range(SHINGLE))))
+                        own = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64, end - first - SHINGLE + 1)
+                        data = np.unique(own) if with_shingles else (own * _FACTORS[:, None]).min(1)
+                        out.append((key, first, end - first, _signed(xxhash.xxh64_intdigest(own.tobytes())), data.tobytes()))
+                    if not with_shingles:
+                        out += [(key, a, b - a, _signed(xxhash.xxh64_intdigest(b" ".join(words[a:b]))), None) for a, b in runs]
                 columns = zip(*out) if out else [[]] * 5
-                types = batch.column(0).type, pa.int32(), pa.int32(), pa.int32(), pa.int64()
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, types)), pa.array(data, pa.binary())], ["key", "line", "first", "n_words", "digest", "data"])
+                types = batch.column(0).type, pa.int32(), pa.int32(), pa.int64(), pa.binary()
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "first", "n_words", "digest", "data"])
 
     return run
 
@@ -93,40 +99,53 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(BAND_ROWS):
             mixed = (mixed ^ values[:, :, row]) * _FACTORS[row]
             mixed = mixed ^ mixed >> np.uint64(31)
-        digests, places = (np.repeat(batch.column(i).to_numpy(), BANDS) for i in (0, 2))
-        yield pa.RecordBatch.from_arrays([pa.array(mixed.ravel().view(np.int64)), pa.array(digests), pa.array(places)], ["band", "digest", "place"])
+        digests = np.repeat(batch.column(0).to_numpy(), BANDS)
+        yield pa.RecordBatch.from_arrays([pa.array(mixed.ravel().view(np.int64)), pa.array(digests)], ["band", "digest"])
+
+
+class _Held:
+    """Shingle sets that others are compared with, all at once."""
+
+    def __init__(self, digests: list[int], sets: list[np.ndarray]):
+        self.digests, self.sizes = np.array(digests), np.array([len(s) for s in sets])
+        self.known, self.places = np.unique(np.concatenate(sets), return_inverse=True)
+        self.starts = np.append(0, np.cumsum(self.sizes)[:-1])
+        self.group = np.arange(len(sets))
+
+    def links(self, digest: int, own: np.ndarray, similarity: float) -> list[int]:
+        """One similar member of each group of linked sets; their groups become one."""
+        at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+        marked = np.zeros(len(self.known), np.int32)
+        marked[at[self.known[at] == own]] = 1
+        common = np.add.reduceat(marked[self.places], self.starts)
+        near = np.flatnonzero(common >= similarity * (len(own) + self.sizes - common))
+        groups, first = np.unique(self.group[near], return_index=True)
+        if len(groups) > 1:
+            self.group[np.isin(self.group, groups)] = groups[0]
+        return [d for d in self.digests[near[first]].tolist() if d != digest]
 
 
 def _compare(similarity: float):
     """Link paragraphs that look under a band with similar ones held there.
 
-    Rows come ordered by band and part, held ones first. A paragraph is
-    compared until it has met one similar member of each linked group, so a
-    group of near copies takes about one comparison a member.
+    Rows come ordered by band and part, held ones first. Members of one group
+    are linked to it once, so a group of near copies gives no pairs.
     """
 
-    def alike(a: np.ndarray, b: np.ndarray) -> bool:
-        if min(len(a), len(b)) < similarity * max(len(a), len(b)):
-            return False
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        return common >= similarity * (len(a) + len(b) - common)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, groups = None, []
+        place, digests, sets, held = None, [], [], None
         for batch in batches:
             links = []
             for band, part, looks, digest, data in zip(*(c.to_pylist() for c in batch.columns)):
                 if (band, part) != place:
-                    place, groups = (band, part), []
+                    place, digests, sets, held = (band, part), [], [], None
                 own = np.frombuffer(data, np.uint64)
                 if not looks:
-                    groups.append({digest: own})
-                    continue
-                met = [g for g in groups if digest in g or any(alike(own, other) for other in g.values())]
-                links += [(digest, next(iter(g))) for g in met if digest not in g]
-                if len(met) > 1:
-                    merged = {d: o for g in met for d, o in g.items()}
-                    groups = [g for g in groups if not any(g is m for m in met)] + [merged]
+                    digests.append(digest)
+                    sets.append(own)
+                elif sets:
+                    held = held or _Held(digests, sets)
+                    links += [(digest, other) for other in held.links(digest, own, similarity)]
             columns = zip(*links) if links else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b"])
 
@@ -134,49 +153,41 @@ def _compare(similarity: float):
 
 
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, similarity: float = 0.8) -> DataFrame:
-    """The paragraphs that occur more than once, exactly or nearly.
-
-    Returns for each its row's key, ``line``, ``first_word`` and ``n_words``,
-    ``group_id``, ``group_first`` (the smallest key in the group) and ``keep``,
-    true for one paragraph of each group; the others can be removed. Of a
-    line's variants the longest repeated one is listed. Paragraphs under
-    ``least_words`` words (at least five) may repeat; null, empty and unique texts give no
-    rows. Repeated rows of one key are texts of their own, but the same place
-    of the same key is listed once.
+    """Passages that texts with different keys share, exactly or nearly.
+
+    Returns for each place its key, ``first_word`` and ``n_words``,
+    ``group_id``, ``group_first`` (the smallest key of the group) and
+    ``keep``, true for that key's places; the others can be removed. Places
+    may overlap. Paragraphs under ``least_words`` words and runs of sentences
+    under ``RUN_WORDS`` may repeat; null, empty and unique texts give no rows,
+    and what only repeats within one key's texts stays.
     """
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     kind = docs.schema[key].dataType.simpleString()
-    fields = f"key {kind}, line int, first int, n_words int, digest long, data binary"
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("_text"))
-    places = texts.mapInArrow(_describe(False, least_words), fields).checkpoint()
-
-    # Copies meet first; only one of each goes into the bands.
-    place = F.struct("key", "line")
-    classes = places.groupBy("digest").agg(F.min(place).alias("place"), F.max(place).alias("last"), F.min("data").alias("data"))
-    classes = classes.withColumn("least", F.col("place.key")).withColumn("copied", F.col("place") != F.col("last"))
-    banded = classes.select("digest", "data", F.xxhash64("place")).mapInArrow(_band_keys, "band long, digest long, place long")
-    # Variants of one line are alike, too, but no repetition.
-    band = Window.partitionBy("band")
-    met = banded.withColumns({"n": F.count("*").over(band), "a": F.min("place").over(band), "b": F.max("place").over(band)})
-    met = met.filter("a <> b").select("band", "digest", "n").checkpoint()
-
-    near = met.select("digest").distinct().join(classes.select("digest", "least"), "digest")
+    fields = f"key {kind}, first int, n_words int, digest long, data binary"
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("_text")).filter("key is not null")
+    places = texts.mapInArrow(_describe(False, max(least_words, SHINGLE)), fields).checkpoint()
+
+    # Copies meet first; only one of each paragraph goes into the bands.
+    classes = places.groupBy("digest").agg(F.min("key").alias("least"), F.max("key").alias("last"))
+    lines = places.filter("data is not null").groupBy("digest").agg(F.min("key").alias("least"), F.min("data").alias("data"))
+    banded = lines.select("digest", "data").mapInArrow(_band_keys, "band long, digest long")
+    met = banded.withColumn("n", F.count("*").over(Window.partitionBy("band"))).filter("n > 1").checkpoint()
+
+    near = lines.join(met.select("digest").distinct(), "digest", "left_semi").select("digest", "least")
     sources = texts.join(near.select(F.col("least").alias("key")).distinct(), "key", "left_semi")
-    shingles = sources.mapInArrow(_describe(True, least_words), fields).select("digest", "data").join(near.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
-    parts = F.ceil(F.col("n") / COMPARED_AT_ONCE).cast("int")
-    full = met.select("band", "digest", parts.alias("parts")).join(shingles, "digest")
+    shingles = sources.mapInArrow(_describe(True, max(least_words, SHINGLE)), fields).select("digest", "data")
+    shingles = shingles.join(near.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
+    full = met.withColumn("parts", F.ceil(F.col("n") / COMPARED_AT_ONCE).cast("int")).join(shingles, "digest")
     held = full.select("band", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("looks"), "digest", "data")
     looks = full.select("band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("looks"), "digest", "data")
     rows = held.union(looks).repartition("band", "part").sortWithinPartitions("band", "part", "looks", "digest")
     groups = connected_components(rows.mapInArrow(_compare(similarity), "a long, b long"))
 
-    found = places.drop("data").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
-    found = found.join(classes.filter("copied").select("digest", "copied"), "digest", "left").filter("component is not null or copied")
-    found = found.withColumn("group_id", F.coalesce("component", "digest"))
-    firsts = found.groupBy("group_id").agg(F.min(place).alias("kept"), F.max(place).alias("last")).filter("kept <> last")
-    longest = Window.partitionBy("key", "line").orderBy(F.desc("n_words"), "first", "group_id")
-    found = found.join(firsts, "group_id").withColumn("_n", F.row_number().over(longest)).filter("_n = 1")
-    keep = (F.col("key") == F.col("kept.key")) & (F.col("line") == F.col("kept.line"))
-    return found.select(F.col("key").alias(key), "line", F.col("first").alias("first_word"), "n_words", "group_id", F.col("kept.key").alias("group_first"), keep.alias("keep"))
+    joined = classes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("group_id", F.coalesce("component", "digest"))
+    shared = joined.groupBy("group_id").agg(F.min("least").alias("group_first"), F.max("last").alias("last")).filter("group_first <> last")
+    repeated = joined.select("digest", "group_id").join(shared.drop("last"), "group_id")
+    found = places.join(repeated, "digest")
+    return found.select(F.col("key").alias(key), F.col("first").alias("first_word"), "n_words", "group_id", "group_first", (F.col("key") == F.col("group_first")).alias("keep"))
