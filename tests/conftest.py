@@ -3,7 +3,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import tempfile
 
 import pytest
 
@@ -14,8 +13,6 @@ from tickline.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="tickline-tests", **{"spark.sql.shuffle.partitions": "8"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickline-tests-"))
     yield session
     session.stop()
 

@@ -15,20 +15,20 @@ from tickline.schema import DECIMAL_FIELDS, PRICE, TICK_FIELDS
 TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 # A page body: the ticker's trade count so far and up to one page of ticks.
-# ``total`` is read as text so that "integer" can be checked exactly.
-BODY_SCHEMA = "total STRING, data ARRAY<STRING>"
+# A ``total`` that is a JSON string or has a fraction gives NULL.
+BODY_SCHEMA = "total BIGINT, data ARRAY<STRING>"
 
 # Every tick field read as its JSON text, converted and checked afterwards.
 ELEMENT_SCHEMA = ", ".join(f"{name} STRING" for name in TICK_FIELDS)
 
 # White space stripped from watchlist lines and ticker codes: Unicode white
 # space plus the ASCII separators and NEL that Python's str.strip() removes.
-_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}\x{FEFF}]"
+_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 
 def body_struct(body: Column | str) -> Column:
-    """Parse a response body into ``struct<total: string, data: array<string>>``.
+    """Parse a response body into ``struct<total: bigint, data: array<string>>``.
 
     Bodies that are not JSON objects (HTML error pages, truncated text) give
     a NULL struct or NULL fields.
@@ -39,7 +39,7 @@ def body_struct(body: Column | str) -> Column:
 def is_valid_body(parsed: Column) -> Column:
     """True when the body is a JSON object with an integer total and a data array."""
     return F.coalesce(
-        parsed["total"].rlike(r"^-?[0-9]+$") & parsed["data"].isNotNull(),
+        parsed["total"].isNotNull() & parsed["data"].isNotNull(),
         F.lit(False),
     )
 

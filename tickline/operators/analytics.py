@@ -58,8 +58,8 @@ def session_vwap(trades: DataFrame) -> DataFrame:
     pv = F.col("p").cast("double") * F.col("v")
     cont = F.col("a").isNotNull()
     return trades.groupBy("ticker", "session_date").agg(
-        (F.sum(pv) / F.sum("v")).alias("vwap"),
-        (F.sum(F.when(cont, pv)) / F.sum(F.when(cont, F.col("v")))).alias("vwap_continuous"),
+        F.try_divide(F.sum(pv), F.sum("v")).alias("vwap"),
+        F.try_divide(F.sum(F.when(cont, pv)), F.sum(F.when(cont, F.col("v")))).alias("vwap_continuous"),
         F.sum("v").cast("long").alias("volume"),
     )
 
@@ -85,7 +85,7 @@ def auction_summary(trades: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_trades"),
             F.sum("v").cast("long").alias("volume"),
-            (F.sum(F.col("p").cast("double") * F.col("v")) / F.sum("v")).alias("avg_price"),
+            F.try_divide(F.sum(F.col("p").cast("double") * F.col("v")), F.sum("v")).alias("avg_price"),
         )
     )
 
@@ -122,7 +122,7 @@ def intraday_volume_profile(trades: DataFrame) -> DataFrame:
     )
     # One row per ticker and bucket: the per-ticker total is a small window.
     total = F.sum("volume").over(Window.partitionBy("ticker"))
-    return per_bucket.select("ticker", "bucket", "volume", (F.col("volume") / total).alias("share"), "n_sessions")
+    return per_bucket.select("ticker", "bucket", "volume", F.try_divide(F.col("volume"), total).alias("share"), "n_sessions")
 
 
 def trade_size_histogram(trades: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def daily_returns(ohlcv: DataFrame) -> DataFrame:
     One row per ticker and session, so a per-ticker window stays small."""
     w = Window.partitionBy("ticker").orderBy("session_date")
     prev = F.lag("close").over(w)
-    return ohlcv.select("ticker", "session_date", (F.col("close").cast("double") / prev.cast("double") - 1).alias("ret")).where(
+    return ohlcv.select("ticker", "session_date", (F.try_divide(F.col("close").cast("double"), prev.cast("double")) - 1).alias("ret")).where(
         F.col("ret").isNotNull()
     )
 

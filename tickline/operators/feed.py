@@ -49,7 +49,7 @@ def attempt_log(fetch_log: DataFrame) -> DataFrame:
     )
     light = light.withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("valid"))
     light = light.withColumn("is_error", ~F.col("ok"))
-    return light.dropDuplicates(["fetch_id"])
+    return light.dropDuplicates(["fetch_id", *REQUEST_KEY, "attempt"])
 
 
 def requests(attempts: DataFrame) -> DataFrame:

@@ -67,8 +67,9 @@ def _block_pair_correlation(pdf: pd.DataFrame) -> pd.DataFrame:
     ia, ib = ia[keep], ib[keep]
     va_k, vb_k = va[ia, ib], vb[ia, ib]
     c = corr[ia, ib]
-    eps = 1e-12
-    c = np.where((va_k <= eps) | (vb_k <= eps), np.nan, np.clip(c, -1.0, 1.0))
+    # Rounding leaves about this share of the sum of squares where a series is constant.
+    flat = (va_k <= 1e-12 * saa[ia, ib]) | (vb_k <= 1e-12 * sbb[ia, ib])
+    c = np.where(flat, np.nan, np.clip(c, -1.0, 1.0))
     first = np.where(ta[ia] < tb[ib], ta[ia], tb[ib])
     second = np.where(ta[ia] < tb[ib], tb[ib], ta[ia])
     return pd.DataFrame({"ticker_a": first, "ticker_b": second, "n_common": n[ia, ib].astype("int64"), "correlation": c})
@@ -190,7 +191,7 @@ def side_features(trades: DataFrame) -> DataFrame:
         (F.col("pcp") < 0).cast("double").alias("down"),
         F.coalesce((F.col("prev_a") == "BU").cast("double"), F.lit(0.5)).alias("prev_buy"),
         F.coalesce(F.signum("prev_pcp"), F.lit(0.0)).alias("prev_sign"),
-        F.log10(F.col("v").cast("double")).alias("log_v"),
+        F.log10(F.greatest(F.col("v"), F.lit(1)).cast("double")).alias("log_v"),
         F.signum("cp").alias("cp_sign"),
     )
 

@@ -36,7 +36,7 @@ def ingest_fetch_log(fetch: DataFrame, target: str) -> dict[str, str]:
     ticks = elements.where(F.col("ok")).select(*tick_store.TICK_COLUMNS)
     paths = {name: f"{target}/{name}" for name in ("ticks", "quarantine", "manifest")}
     keys = fetch.select(*RUN_KEY).distinct()
-    tick_store.write_ticks(ticks, paths["ticks"])
+    tick_store.write_ticks(ticks, paths["ticks"], keys)
     tick_store.write_by_key(feed.bad_pages(fetch, elements), keys, paths["quarantine"])
     stored = tick_store.read_ticks(spark, paths["ticks"]).join(keys, RUN_KEY, "left_semi")
     manifest = reports.snapshot_manifest(feed.requests(feed.attempt_log(fetch)), stored)

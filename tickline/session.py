@@ -29,6 +29,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Folders made for local sessions without the setting, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def build_session(master: str = "local[*]", app_name: str = "tickline", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
@@ -50,15 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     A cluster session without ``spark.checkpoint.dir`` is a configuration
     error, because a machine-local folder is not visible to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
+    root = root or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="tickline-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     return root
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,9 +50,31 @@ def write_partitioned(
     )
 
 
-def write_ticks(ticks: DataFrame, path: str) -> None:
-    """Store ticks partitioned by run and ticker (dynamic overwrite)."""
-    out = _with_partition_columns(ticks.select(*TICK_COLUMNS))
+def stored_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was stored there yet.
+
+    Only a missing path counts as "nothing yet"; any other error is raised,
+    so that a storage failure never looks like an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def write_ticks(ticks: DataFrame, path: str, keys: DataFrame | None = None) -> None:
+    """Store ticks partitioned by run and ticker (dynamic overwrite).
+
+    Every (snapshot_ts, ticker) in ``keys`` is replaced, too: one without
+    ticks gets a single marker row (``feed_pos`` NULL), which readers drop.
+    """
+    ticks = ticks.select(*TICK_COLUMNS)
+    if keys is not None:
+        emptied = keys.join(ticks.select("snapshot_ts", "ticker").distinct(), ["snapshot_ts", "ticker"], "left_anti")
+        ticks = ticks.unionByName(emptied, allowMissingColumns=True)
+    out = _with_partition_columns(ticks)
     spread = F.floor(F.col("feed_pos") / ROWS_PER_FILE)
     write_partitioned(out, path, ["snapshot", "ticker"], spread)
 
@@ -65,7 +88,7 @@ STORED_TICKS_SCHEMA = T.StructType(
 def read_ticks(spark: SparkSession, path: str) -> DataFrame:
     """Read the tick table back with its declared types (no type inference
     on partition values)."""
-    return spark.read.schema(STORED_TICKS_SCHEMA).parquet(path).select(*TICK_COLUMNS)
+    return spark.read.schema(STORED_TICKS_SCHEMA).parquet(path).where("feed_pos IS NOT NULL").select(*TICK_COLUMNS)
 
 
 def write_by_key(df: DataFrame, keys: DataFrame, path: str) -> None:

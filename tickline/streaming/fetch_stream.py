@@ -55,10 +55,14 @@ def read_landed(spark: SparkSession, root: str, runs: Sequence[str]) -> DataFram
 def affected_ticks(spark: SparkSession, root: str, keys: DataFrame, runs: Sequence[str]) -> DataFrame:
     """Stored ticks of the affected (run, ticker) keys."""
     ticks = spark.read.schema(tick_store.STORED_TICKS_SCHEMA).parquet(f"{root}/ticks")
-    ticks = ticks.where(F.col("snapshot").isin(list(runs))).select(*tick_store.TICK_COLUMNS)
+    ticks = ticks.where(F.col("snapshot").isin(list(runs)) & F.col("feed_pos").isNotNull()).select(*tick_store.TICK_COLUMNS)
     return ticks.join(keys, RUN_KEY, "left_semi")
 
 
+#: Tasks over which one run's landed bodies are spread at most.
+LANDING_TASKS = 512
+
+
 class FetchLogBatches:
     """The ``foreachBatch`` handler."""
 
@@ -73,7 +77,9 @@ class FetchLogBatches:
             landed = batch.withColumn("snapshot", snapshot_name("snapshot_ts")).withColumn(
                 "batch_id", F.lit(batch_id).cast("long")
             )
-            tick_store.write_partitioned(landed, f"{self.root}/landed", ["snapshot", "batch_id"])
+            # Bodies of one run are spread over tasks; small ones are coalesced.
+            spread = F.pmod(F.xxhash64("ticker", "page"), F.lit(LANDING_TASKS))
+            tick_store.write_partitioned(landed, f"{self.root}/landed", ["snapshot", "batch_id"], spread)
             # Run names of one micro-batch: a short list used for pruning.
             runs = [r[0] for r in landed.select("snapshot").distinct().collect()]
             if not runs:

@@ -58,9 +58,8 @@ def _write_clock(spark: SparkSession, path: str, batch_id: int, value: DataFrame
 def _read_clock(spark: SparkSession, path: str, before_batch: int | None = None):
     """Greatest recorded time over earlier micro-batches (or all); None if none."""
     schema = "value TIMESTAMP_NTZ, batch_id BIGINT"
-    try:
-        clock = spark.read.schema(schema).parquet(path)
-    except Exception:
+    clock = tick_store.stored_table(spark, path, schema)
+    if clock is None:
         return None
     if before_batch is not None:
         clock = clock.where(F.col("batch_id") < before_batch)
@@ -69,11 +68,9 @@ def _read_clock(spark: SparkSession, path: str, before_batch: int | None = None)
 
 def _session_runs(spark: SparkSession, root: str, keys: DataFrame, runs: list[str]) -> tuple[DataFrame, list[str]]:
     """Affected (ticker, session_date) pairs and every stored run of those sessions."""
-    runs_df = spark.createDataFrame([], RUNS_SCHEMA)
-    try:
-        runs_df = spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/runs")
-    except Exception:
-        pass
+    runs_df = tick_store.stored_table(spark, f"{root}/runs", RUNS_SCHEMA)
+    if runs_df is None:
+        runs_df = spark.createDataFrame([], RUNS_SCHEMA)
     pairs = keys.select("ticker", session_date("snapshot_ts").alias("session_date")).distinct()
     sessions = pairs.select("session_date").distinct()
     session_runs = runs_df.withColumn("session_date", session_date("snapshot_ts")).join(sessions, "session_date", "left_semi")
@@ -93,7 +90,7 @@ def session_trades(spark: SparkSession, root: str, keys: DataFrame, runs: list[s
     record_runs(spark, root, keys)
     pairs, names = _session_runs(spark, root, keys, runs)
     ticks = spark.read.schema(tick_store.STORED_TICKS_SCHEMA).parquet(f"{root}/ticks")
-    ticks = ticks.where(F.col("snapshot").isin(names)).select(*tick_store.TICK_COLUMNS)
+    ticks = ticks.where(F.col("snapshot").isin(names) & F.col("feed_pos").isNotNull()).select(*tick_store.TICK_COLUMNS)
     ticks = ticks.withColumn("session_date", session_date("snapshot_ts")).join(pairs, ["ticker", "session_date"], "left_semi")
     return consolidate(ticks.drop("session_date")), pairs
 
@@ -138,12 +135,11 @@ class NewTrades(StreamOutput):
         candidates = first.select(*TRADE_KEY, *[F.col(f"x.{c}").alias(c) for c in TRADE_ATTRS], F.col("x.emitted_from").alias("emitted_from"))
         sessions = [r[0] for r in live.select(session_date("snapshot_ts")).distinct().collect()]
         out = f"{root}/{self.path}"
-        try:
-            emitted = spark.read.schema(TRADE_SCHEMA).parquet(out).where(F.col("session_date").isin(sessions))
+        emitted = tick_store.stored_table(spark, out, TRADE_SCHEMA)
+        if emitted is not None:
+            emitted = emitted.where(F.col("session_date").isin(sessions))
             cond = [candidates[c].eqNullSafe(emitted[c]) for c in TRADE_KEY]
             candidates = candidates.join(emitted, cond, "left_anti")
-        except Exception:
-            pass
         candidates = candidates.select(*TRADE_SCHEMA.fieldNames()).withColumn("occ", F.col("occ").cast("int"))
         # Cut lineage before appending to the table the anti-join read.
         candidates = candidates.checkpoint(eager=True)
@@ -161,19 +157,21 @@ class SessionTotals(StreamOutput):
     path = "session_totals"
 
     def update(self, spark, root, batch_id, keys, runs):
-        trades, _ = session_trades(spark, root, keys, runs)
+        trades, pairs = session_trades(spark, root, keys, runs)
         totals = trades.groupBy("ticker", "session_date").agg(
             F.count(F.lit(1)).alias("n_trades"),
             F.sum("v").cast("long").alias("volume"),
             F.coalesce(F.sum(F.when(F.col("a") == "BU", F.col("v"))), F.lit(0)).cast("long").alias("buy_volume"),
             F.coalesce(F.sum(F.when(F.col("a") == "SD", F.col("v"))), F.lit(0)).cast("long").alias("sell_volume"),
         )
+        # A pair whose trades are all gone is replaced by a row without totals, which readers drop.
+        totals = pairs.join(totals, ["ticker", "session_date"], "left")
         tick_store.write_partitioned(totals, f"{root}/{self.path}", ["session_date", "ticker"])
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
         schema = "n_trades BIGINT, volume BIGINT, buy_volume BIGINT, sell_volume BIGINT, session_date DATE, ticker STRING"
-        return spark.read.schema(schema).parquet(f"{root}/session_totals").select(
+        return spark.read.schema(schema).parquet(f"{root}/session_totals").where("n_trades IS NOT NULL").select(
             "ticker", "session_date", "n_trades", "volume", "buy_volume", "sell_volume"
         )
 
@@ -195,8 +193,10 @@ class MinuteBars(StreamOutput):
     path = "minute_bars"
 
     def update(self, spark, root, batch_id, keys, runs):
-        trades, _ = session_trades(spark, root, keys, runs)
+        trades, pairs = session_trades(spark, root, keys, runs)
         bars = analytics.minute_bars(trades).withColumn("session_date", F.to_date("bar_start"))
+        # A pair without trades keeps a row without a bar, which readers drop.
+        bars = pairs.join(bars, ["ticker", "session_date"], "left")
         work = f"{root}/{self.path}_open"
         tick_store.write_partitioned(bars, work, ["session_date", "ticker"])
         clock = f"{root}/_clock_event"
@@ -209,11 +209,9 @@ class MinuteBars(StreamOutput):
         final = f"{root}/{self.path}_final"
         cut = F.lit(newest) - F.expr(STATE_HORIZON) - F.expr("INTERVAL 1 MINUTE")
         ready = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(work).where(F.col("bar_start") <= cut)
-        try:
-            done = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(final)
+        done = tick_store.stored_table(spark, final, BAR_SCHEMA + ", session_date DATE")
+        if done is not None:
             ready = ready.join(done, ["ticker", "bar_start"], "left_anti")
-        except Exception:
-            pass
         # Cut lineage before appending to the table the anti-join read.
         ready = ready.checkpoint(eager=True)
         ready.write.mode("append").partitionBy("session_date").parquet(final)
@@ -221,11 +219,11 @@ class MinuteBars(StreamOutput):
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
         cols = ["ticker", "bar_start", "open", "high", "low", "close", "volume", "n_trades"]
-        work = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(f"{root}/minute_bars_open").select(*cols)
-        try:
-            final = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(f"{root}/minute_bars_final").select(*cols)
-        except Exception:
+        work = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(f"{root}/minute_bars_open").where("bar_start IS NOT NULL").select(*cols)
+        final = tick_store.stored_table(spark, f"{root}/minute_bars_final", BAR_SCHEMA + ", session_date DATE")
+        if final is None:
             return work
+        final = final.select(*cols)
         return final.unionByName(work.join(final, ["ticker", "bar_start"], "left_anti").select(*cols))
 
 
@@ -250,7 +248,7 @@ class FetchHealth(StreamOutput):
             .distinct()
             .collect()
         ]
-        health = fetch_health(all_attempts.where(F.to_date("started_at").isin(days) | F.to_date(F.col("started_at") + F.expr("INTERVAL 10 MINUTES")).isin(days)))
+        health = fetch_health(all_attempts.where(F.to_date("started_at").isin(days) | F.to_date(F.col("started_at") - F.expr("INTERVAL 10 MINUTES")).isin(days)))
         health = health.withColumn("window_date", F.to_date("window_start")).where(F.col("window_date").isin(days))
         health.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(
             f"{root}/{self.path}"
