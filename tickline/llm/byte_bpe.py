@@ -4,7 +4,7 @@ The bytes of the pre-tokens to encode form linked lists. Every neighbouring
 pair that some merge joins waits in the bucket of that merge's rank; a
 two-level bitmap over the ranks finds the lowest non-empty bucket by its first
 set bit. Pre-tokens don't touch each other, so one queue serves all new ones
-of a batch and each bucket is merged as one array operation. A merge changes
+of a batch and a large bucket is merged as one array operation. A merge changes
 only its neighbours, so the work grows with the bytes, also in a pre-token of
 a million bytes. Entries that an earlier merge has made stale are skipped.
 """
@@ -29,6 +29,8 @@ SPLIT_PATTERN = (
 REMEMBERED = 1 << 20
 #: Texts whose new pre-tokens share one queue.
 TEXTS_AT_ONCE = 2048
+#: Buckets with fewer entries are merged one entry at a time, which costs less than array operations.
+SMALL_BUCKET = 64
 #: Parts the pre-tokens of a queue; the byte never occurs in UTF-8.
 GAP = b"\xff"
 
@@ -48,17 +50,18 @@ class BytePairCodec:
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    joined[left * self.none + right] = rank
+                    joined[left * (self.none + 1) + right] = rank
                     early.update(part for part in (left, right) if part > rank)
         #: Ranks whose tokens can take part in a merge of a lower rank.
         self.early = early
+        self.joined = joined
         self.pairs = np.array(sorted(joined))
         self.pair_ranks = np.array([joined[p] for p in self.pairs.tolist()] + [self.none])
         self.seen: dict[str, tuple[bytes, bytes]] = {}
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which two tokens merge, or ``none``."""
-        pair = np.where((left < self.none) & (right < self.none), left * self.none + right, -1)
+        pair = left * (self.none + 1) + right
         at = np.searchsorted(self.pairs, pair)
         at[at == len(self.pairs)] = 0
         return np.where(self.pairs[at] == pair, self.pair_ranks[at], self.none)
@@ -75,19 +78,48 @@ class BytePairCodec:
         words: dict[int, int] = {}
         summary = 0
 
-        def push(ranks: list[int], positions: list[int]) -> None:
+        def push(rank: int, positions: list[int]) -> None:
             nonlocal summary
-            for rank, position in zip(ranks, positions):
-                bucket = buckets.get(rank)
-                if bucket is None:
-                    buckets[rank] = [position]
-                    words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
-                    summary |= 1 << (rank >> 8)
-                else:
-                    bucket.append(position)
-
-        waiting = np.flatnonzero(rank_at < self.none)
-        push(rank_at[waiting].tolist(), waiting.tolist())
+            bucket = buckets.get(rank)
+            if bucket is None:
+                buckets[rank] = positions
+                words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+                summary |= 1 << (rank >> 8)
+            else:
+                bucket += positions
+
+        def push_all(positions: np.ndarray) -> None:
+            """Put positions into the buckets of the ranks they have now."""
+            positions = positions[np.argsort(rank_at[positions], kind="stable")]
+            ranks = rank_at[positions]
+            starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])) if len(ranks) else ranks
+            places, ends = positions.tolist(), [*starts[1:].tolist(), len(ranks)]
+            for rank, start, end in zip(ranks[starts].tolist(), starts.tolist(), ends):
+                push(rank, places[start:end])
+
+        # The same arrays, for quick access to single places.
+        id_of, pair_rank, next_of, last_of, is_gone = map(memoryview, (ids, rank_at, after, before, gone))
+
+        def merge_singly(rank: int, positions: list[int]) -> None:
+            """Merge from left to right; where that makes a pair of a lower rank, the rest waits for it."""
+            for number, at in enumerate(positions, 1):
+                if pair_rank[at] != rank:  # stale
+                    continue
+                eaten = next_of[at]
+                following = next_of[eaten]
+                id_of[at], is_gone[eaten], pair_rank[eaten] = rank, True, self.none
+                next_of[at], last_of[following] = following, at
+                lowest = self.none
+                for left, right in (last_of[at], at), (at, following):
+                    pair_rank[left] = new = self.joined.get(id_of[left] * (self.none + 1) + id_of[right], self.none)
+                    if new < self.none:
+                        push(new, [left])
+                        lowest = min(lowest, new)
+                if lowest < rank and number < len(positions):
+                    push(rank, positions[number:])
+                    return
+
+        push_all(np.flatnonzero(rank_at < self.none))
         while summary:
             word = (summary & -summary).bit_length() - 1
             bits = words[word]
@@ -95,10 +127,15 @@ class BytePairCodec:
             words[word] = bits & (bits - 1)
             if not words[word]:
                 summary &= summary - 1
-            at = np.array(buckets.pop(rank))
+            bucket = buckets.pop(rank)
+            if len(bucket) < SMALL_BUCKET:
+                merge_singly(rank, sorted(bucket))
+                continue
+            at = np.array(bucket)
             at = at[rank_at[at] == rank]  # the others are stale
             if len(at) > 1:
-                waiting = at = np.unique(at)
+                at.sort()
+                waiting = at = at[np.append(True, at[1:] != at[:-1])]
                 order = np.arange(len(at))
                 apart = np.append(True, after[at[:-1]] != at[1:])
                 # Of pairs that overlap, the first, third and so on merge.
@@ -120,15 +157,11 @@ class BytePairCodec:
             following = after[eaten]
             ids[at], gone[eaten], rank_at[eaten] = rank, True, self.none
             after[at], before[following] = following, at
-            changed = np.concatenate((before[at], at))
-            if len(at) > 1:
-                changed = np.unique(changed)
-            new = self.rank_of(ids[changed], ids[after[changed]])
-            rank_at[changed] = new
-            known = new < self.none
-            push(new[known].tolist(), changed[known].tolist())
-            waiting = waiting[rank_at[waiting] == rank]
-            push([rank] * len(waiting), waiting.tolist())
+            left = before[at]
+            changed = np.concatenate((left[np.append(True, left[1:] != at[:-1])], at))
+            rank_at[changed] = self.rank_of(ids[changed], ids[after[changed]])
+            push_all(changed[rank_at[changed] < self.none])
+            push_all(waiting[rank_at[waiting] == rank])
         return ids[~gone][1:]
 
     def learn(self, pieces: set[str]) -> None:
