@@ -58,6 +58,17 @@ def test_bad_input_is_quarantined_with_reason(fetches):
     assert not any(fid in (2, 6, 7) for fid, _, _ in bad)  # non-200 attempts are not quarantined
 
 
+def test_odd_bodies_and_elements(spark):
+    no_side = tick(20000, 100, "BU", 0, 0, "10:00:00")
+    del no_side["a"]
+    good = body(2, [tick(20000, 100, None, 0, 0, "10:00:01"), no_side])
+    odd = [good, good + " \n", good + " x", good + "}", good + good, f"[{good}]", good.replace("2,", '"2",', 1), "", "null"]
+    log = make_fetch_log(spark, [fetch_row(i, f"T{i}", "page", 0, 1, 200, text) for i, text in enumerate(odd)])
+    assert {(r.ticker, r.feed_pos) for r in feed.feed_ticks(log).collect()} == {("T0", 0), ("T1", 0)}
+    bad = {(r.fetch_id, r.reason, r.element) for r in feed.bad_pages(log).collect()}
+    assert bad == {(0, "bad_tick", 1), (1, "bad_tick", 1)} | {(i, "invalid_body", None) for i in range(2, len(odd))}
+
+
 def test_manifest_status_per_run_and_ticker(fetches):
     reqs = feed.requests(feed.attempt_log(fetches))
     manifest = {r.ticker: r for r in reports.snapshot_manifest(reqs, feed.feed_ticks(fetches)).collect()}

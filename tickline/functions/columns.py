@@ -16,7 +16,7 @@ TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 # A page body: the ticker's trade count so far and up to one page of ticks.
 # A ``total`` that is a JSON string or has a fraction gives NULL.
-BODY_SCHEMA = "total BIGINT, data ARRAY<STRING>"
+BODY_SCHEMA = "page STRUCT<total: BIGINT, data: ARRAY<STRING>>, whole BOOLEAN"
 
 # Every tick field read as its JSON text, converted and checked afterwards.
 ELEMENT_SCHEMA = ", ".join(f"{name} STRING" for name in TICK_FIELDS)
@@ -28,22 +28,30 @@ _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 
 def body_struct(body: Column | str) -> Column:
-    """Parse a response body into ``struct<total: bigint, data: array<string>>``.
+    """Parse a response body into ``struct<page: struct<total, data>, whole: boolean>``.
 
     Bodies that are not JSON objects (HTML error pages, truncated text) give
-    a NULL struct or NULL fields.
+    NULL fields. The body is parsed as a field that another one follows:
+    ``whole`` is only reached, and true, when no text follows the body's JSON.
     """
-    return F.from_json(F.col(body) if isinstance(body, str) else body, BODY_SCHEMA)
+    body = F.col(body) if isinstance(body, str) else body
+    return F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}')), BODY_SCHEMA)
 
 
 def is_valid_body(parsed: Column) -> Column:
     """True when the body is a JSON object with an integer total and a data array."""
     return F.coalesce(
-        parsed["total"].isNotNull() & parsed["data"].isNotNull(),
+        parsed["whole"] & parsed["page"]["total"].isNotNull() & parsed["page"]["data"].isNotNull(),
         F.lit(False),
     )
 
 
+def tick_strings(element: Column) -> Column:
+    """The ten fields of a tick's JSON text, as text. NULL when the side ``a``
+    is missing, which differs from a side that is null."""
+    return F.when(element.rlike(r'"a"\s*:'), F.from_json(element, ELEMENT_SCHEMA))
+
+
 def exact_decimal(text: Column) -> Column:
     """Text to DECIMAL(18,2), or NULL when it is not a number that fits exactly."""
     value = text.try_cast(PRICE)
