@@ -42,6 +42,23 @@ def test_return_correlation_matches_brute_force(spark):
             assert abs(got[pair][1] - c) < 1e-9
 
 
+def test_failure_model_is_judged_on_later_runs(spark):
+    # Made-up attempts: probes of one ticker nearly always fail.
+    draw = random.Random(2)
+    start = dt.datetime(2024, 3, 4, 10, 30)
+    rows = [
+        (start + dt.timedelta(days=run), "probe", ticker, 0, 1, start, draw.random() < (0.9 if ticker == "BAD" else 0.05))
+        for run in range(10)
+        for ticker in ("BAD", "AAA", "BBB")
+        for _ in range(40)
+    ]
+    schema = "snapshot_ts timestamp_ntz, stage string, ticker string, page int, attempt int, started_at timestamp, is_error boolean"
+    (found,) = models.fetch_failure_model(spark.createDataFrame(rows, schema)).collect()
+    assert found.n_attempts == 3 * 120
+    assert found.squared_error < 0.6 * found.plain_squared_error
+    assert models.fetch_failure_model(spark.createDataFrame([], schema)).count() == 0
+
+
 def brute_kmeans(vectors, k, rounds=100):
     names = sorted(vectors, key=lambda t: (-vectors[t][1], t))
     centres = [np.array(vectors[t][0]) for t in names[:k]]

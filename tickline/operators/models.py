@@ -218,19 +218,26 @@ def trade_side_model(trades: DataFrame, split_date: str = SIDE_SPLIT_DATE) -> Da
         assembled.unpersist()
 
 
-def fetch_failure_model(attempts: DataFrame) -> DataFrame:
+def fetch_failure_model(attempts: DataFrame, train_share: float = 0.7) -> DataFrame:
     """A logistic model of a failed attempt from stage, page, local hour,
-    ticker and attempt number. Reports, per stage, local hour and attempt,
-    the observed failure rate next to the model's mean predicted probability,
-    which is what a crawler uses to pace and schedule requests."""
+    ticker and attempt number, for pacing and scheduling requests.
+
+    It learns from the earlier runs (``train_share`` of the attempts) and is
+    judged on the later ones. Reports, per stage, local hour and attempt of
+    those, the observed failure rate, the mean predicted probability, and the
+    mean squared error of the predictions beside that of always predicting
+    the earlier runs' plain failure rate. A single run leaves nothing to judge.
+    """
+    ensure_checkpoint_dir(attempts.sparkSession)
     data = attempts.select(
+        "snapshot_ts",
         "stage",
         "ticker",
         F.col("page").cast("double").alias("page"),
         F.col("attempt").cast("double").alias("attempt_no"),
         F.hour(F.from_utc_timestamp("started_at", "Asia/Ho_Chi_Minh")).alias("hour"),
         F.col("is_error").cast("double").alias("label"),
-    ).withColumn("hour_d", F.col("hour").cast("double"))
+    ).withColumn("hour_d", F.col("hour").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCols=["stage", "ticker"], outputCols=["stage_i", "ticker_i"], handleInvalid="keep"),
@@ -239,10 +246,22 @@ def fetch_failure_model(attempts: DataFrame) -> DataFrame:
             LogisticRegression(maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(data)
-    scored = model.transform(data).withColumn("p_fail", F.get(vector_to_array(F.col("probability")), 1))
-    return scored.groupBy("stage", "hour", F.col("attempt_no").cast("int").alias("attempt")).agg(
+    run = F.unix_micros(F.col("snapshot_ts").cast("timestamp"))
+    last = data.agg(F.percentile_approx(run, train_share)).first()[0]
+    if last is None:
+        last = 0
+    train, later = data.where(run <= last), data.where(run > last)
+    plain = train.agg(F.avg("label")).first()[0]
+    if plain in (None, 0.0, 1.0):  # one outcome only: nothing to learn but the rate
+        scored = later.withColumn("p_fail", F.lit(plain).cast("double"))
+    else:
+        scored = pipeline.fit(train).transform(later).withColumn("p_fail", F.get(vector_to_array(F.col("probability")), 1))
+    result = scored.groupBy("stage", "hour", F.col("attempt_no").cast("int").alias("attempt")).agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.avg("label").alias("observed_rate"),
         F.avg("p_fail").alias("predicted_rate"),
-    )
+        F.avg((F.col("p_fail") - F.col("label")) ** 2).alias("squared_error"),
+        F.avg((F.lit(plain).cast("double") - F.col("label")) ** 2).alias("plain_squared_error"),
+    ).checkpoint(eager=True)
+    data.unpersist()
+    return result
