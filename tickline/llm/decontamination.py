@@ -58,8 +58,9 @@ def phrases_of(items: DataFrame, item: str = "item_id", text: str = "text", wind
 
 def by_rarity(index: DataFrame, terms: DataFrame) -> DataFrame:
     """``terms`` (with columns ``of``, ``offset``, ``term``) as one array for each ``of``, the rarest in the index first."""
-    counts = index.groupBy("term").agg(F.count("*").alias("n"))
-    ranked = terms.join(counts, "term", "left").groupBy("of")
+    counts = index.groupBy("term").agg(F.count("*").alias("n")).checkpoint()
+    # Common terms stand in many phrases, which then needn't meet in one task.
+    ranked = terms.join(F.broadcast(counts) if counts.count() <= BROADCAST_ROWS else counts, "term", "left").groupBy("of")
     return ranked.agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term"))).alias("plan"))
 
 
