@@ -81,10 +81,11 @@ def learn_stems(sample: list[tuple[str, int]], support: int = 3, lift: float = 1
                 continue
             words = WORD.findall(text.lower())
             for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+                place = hash((before, after))  # one number for all stems of the word
                 for n in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1):
                     stem = word[:n]
                     if label or stem in places[1]:
-                        own.setdefault(stem, set()).add(hash((before, after)))
+                        own.setdefault(stem, set()).add(place)
         if label:
             places[1] = {s: p for s, p in own.items() if len(p) >= support}
     share = texts[1] / max(1, len(sample))
