@@ -18,13 +18,12 @@ from tickline.session import work_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that the clause grammar scores as toxic."""
-    scored = toxicity.score_toxicity(docs, docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return docs.join(scored.filter("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each near-duplicate group."""
-    return simhash.keep_one_of_each(docs).select(docs.columns)
+    return simhash.keep_one_of_each(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

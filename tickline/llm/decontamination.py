@@ -15,6 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickline.llm.rows import ROW_ID, numbered
 from tickline.session import ensure_checkpoint_dir, work_dir
 
 #: What parts words, once A-Z are in lower case.
@@ -127,6 +128,8 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that aren't contaminated by ``items``, with the same columns."""
-    return docs.join(contamination(docs, items, key, text).filter("contaminated").select(key), key, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't contaminated by ``items``, each judged by its own text, with the same columns."""
+    rows = numbered(docs)
+    found = contamination(rows, items, ROW_ID, text).filter("contaminated").select(ROW_ID)
+    return rows.join(found, ROW_ID, "left_anti").select(docs.columns)

@@ -1,4 +1,4 @@
-"""Run a Python function over one text column, a bounded piece at a time."""
+"""Run a Python function over one text column, a bounded piece at a time, and tell rows apart."""
 
 from __future__ import annotations
 
@@ -6,13 +6,26 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from tickline.session import ship_package
+from tickline.session import ship_package, work_dir
 
 #: Rows whose texts are turned into Python strings at once.
 ROWS_AT_ONCE = 256
+#: The column that ``numbered`` adds.
+ROW_ID = "_row_id"
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``ROW_ID`` that differs in every row, also where keys are null or repeated.
+
+    The rows are written once, so every later read sees the same numbers.
+    """
+    path = work_dir(df.sparkSession, "numbered")
+    df.withColumn(ROW_ID, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def map_texts(

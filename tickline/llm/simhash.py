@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.components import connected_components
-from tickline.llm.rows import map_texts
+from tickline.llm.rows import ROW_ID, map_texts, numbered
 from tickline.session import ensure_checkpoint_dir, ship_package
 
 #: Generator polynomial of the (23, 12) Golay code, bit i for x to the power i.
@@ -182,6 +182,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its near-duplicate group, one row per key."""
-    kept = near_duplicates(docs, key, text, shingle, max_bits).filter(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept.distinct(), key, "left_semi").dropDuplicates([key])
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest key.
+
+    Null keys come last, and of rows with equal keys the first read stays.
+    Rows with different texts all stay, whatever their keys are.
+    """
+    rows = numbered(docs)
+    placed = rows.select(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), ROW_ID).alias("_place"), F.col(text).alias("_text"))
+    first = near_duplicates(placed, "_place", "_text", shingle, max_bits).select(F.col("component_id")[ROW_ID].alias(ROW_ID)).distinct()
+    return rows.join(first, ROW_ID, "left_semi").select(docs.columns)

@@ -17,6 +17,7 @@ from collections import Counter
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickline.llm.rows import map_texts
 from tickline.llm.samples import Calibration, labelled_sample
@@ -149,8 +150,8 @@ class PatternCounter:
 PRIOR = np.array([2.0, *(0.4 * ("targeted" in p) + 0.6 * ("threat" in p) - 0.5 * ("negated" in p) - 0.4 * ("reported" in p) for p in PATTERNS)])
 
 
-def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame, per_class: int = 1500, label: str = "toxic", key: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """Each row's key, ``score`` (probability of being toxic) and ``predicted`` (1 from ``threshold`` on).
+def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame, per_class: int = 1500, label: str = "toxic", key: str = "doc_id", text: str = "text", threshold: float = 0.5, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Each row's ``keep`` columns (the key, if not given), ``score`` (probability of being toxic) and ``predicted`` (1 from ``threshold`` on).
 
     Stems and weights are learned from at most ``per_class`` labelled texts of
     each class of ``training_docs``; nothing but the text enters a score.
@@ -172,4 +173,11 @@ def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame,
 
         return compute
 
-    return map_texts(docs, text, build, "score double, predicted int", (key,))
+    return map_texts(docs, text, build, "score double, predicted int", keep or (key,))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that aren't predicted to be toxic, each judged by its own text, with the same columns."""
+    rows = docs.select(F.struct("*").alias("_whole"), F.col(text).alias("_text"))
+    training = docs.select(key, F.col(text).alias("_text"))
+    return score_toxicity(rows, training, labels, key=key, text="_text", keep=("_whole",)).filter("predicted = 0").select("_whole.*")
