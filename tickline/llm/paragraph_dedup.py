@@ -4,32 +4,36 @@ A paragraph is a line of text. Its word shingles give a signature, banded so
 that paragraphs as similar as asked for share a band almost surely. Those that
 share one are compared by exact Jaccard similarity, links form components, and
 one paragraph of every component stays. Passages pasted inside other
-paragraphs are found by the runs of whole sentences that start at each
-sentence: equal runs in different texts are a component of their own.
+paragraphs are found by their words alone, wherever they start and end: each
+run of words is filed under the least hash of a few words in it, equal runs
+meet there, and neighbouring ones are joined to whole passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.llm.components import connected_components
+from tickline.llm.decontamination import only
 from tickline.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE = 5
 #: Shorter paragraphs (headings, licence lines) may repeat.
 LEAST_WORDS = 40
-#: Words from which a run of whole sentences counts as a passage.
+#: Words from which a run of words counts as a passage.
 RUN_WORDS = 25
+#: Words whose least hash a run is filed under.
+ANCHOR_WORDS = 8
 #: Two paragraphs with similarity 0.8 share one of six bands of three values in 98.6 % of cases.
 BANDS, BAND_ROWS = 6, 3
-SENTENCE_END = (b".", b"!", b"?")
 #: Paragraphs under one band that are compared in one task; fuller bands are split.
 COMPARED_AT_ONCE = 2048
 
@@ -37,28 +41,16 @@ _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def paragraphs(text: str, least: int = LEAST_WORDS) -> tuple[list[bytes], list[tuple[int, int]], list[tuple[int, int]]]:
-    """The text's lower-case words, first and end word of each paragraph, and of each run of sentences."""
+def paragraphs(text: str, least: int = LEAST_WORDS) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """The text's lower-case words, and the first and end word of each paragraph."""
     words: list[bytes] = []
     lines = []
-    ends = []
     for line in text.encode().lower().split(b"\n"):
         own = line.split()
-        if own:
-            first = len(words)
-            words += own
-            ends += [i for i, w in enumerate(own[:-1], first + 1) if w.endswith(SENTENCE_END)]
-            ends.append(len(words))
-            if len(own) >= least:
-                lines.append((first, len(words)))
-    runs, end = [], 0
-    for start in [0, *ends[:-1]] if ends else ():
-        while end < len(ends) and ends[end] - start < RUN_WORDS:
-            end += 1
-        if end == len(ends):
-            break
-        runs.append((start, ends[end]))
-    return words, lines, runs
+        if len(own) >= least:
+            lines.append((len(words), len(words) + len(own)))
+        words += own
+    return words, lines
 
 
 def _signed(value: int) -> int:
@@ -66,10 +58,7 @@ def _signed(value: int) -> int:
 
 
 def _describe(with_shingles: bool, least: int):
-    """Rows for the paragraphs of (key, text): where they are, a digest, and a signature or the shingles.
-
-    Runs of sentences are listed along with the signatures, without data.
-    """
+    """Rows for the paragraphs of (key, text): where they are, a digest, and a signature or the shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,14 +66,12 @@ def _describe(with_shingles: bool, least: int):
                 part = batch.slice(start, 256)
                 out = []
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    words, lines, runs = paragraphs(text or "", least)
+                    words, lines = paragraphs(text or "", least)
                     for first, end in lines:
                         shingles = map(b" ".join, zip(*(words[first + i : end] for i in range(SHINGLE))))
                         own = np.fromiter(map(xxhash.xxh64_intdigest, shingles), np.uint64, end - first - SHINGLE + 1)
                         data = np.unique(own) if with_shingles else (own * _FACTORS[:, None]).min(1)
                         out.append((key, first, end - first, _signed(xxhash.xxh64_intdigest(own.tobytes())), data.tobytes()))
-                    if not with_shingles:
-                        out += [(key, a, b - a, _signed(xxhash.xxh64_intdigest(b" ".join(words[a:b]))), None) for a, b in runs]
                 columns = zip(*out) if out else [[]] * 5
                 types = batch.column(0).type, pa.int32(), pa.int32(), pa.int64(), pa.binary()
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["key", "first", "n_words", "digest", "data"])
@@ -152,14 +139,137 @@ def _compare(similarity: float):
     return run
 
 
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = a * _FACTORS[0] + b * _FACTORS[1]
+    return (mixed ^ mixed >> np.uint64(32)) * _FACTORS[2]
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive words, from the words' hashes."""
+    n, size, done, whole = len(words) - width + 1, 1, 0, None
+    while True:
+        if width & size:
+            part = words[done : done + n]
+            whole = part if whole is None else _mix(whole, part)
+            done += size
+        if done == width:
+            return whole
+        words = _mix(words[:-size], words[size:])
+        size *= 2
+
+
+def _pieces(with_runs: bool):
+    """Cut texts into pieces: consecutive runs of ``RUN_WORDS`` words with the same anchor.
+
+    The anchor is the least hash of ``ANCHOR_WORDS`` words in a run, so it
+    depends on the run's words alone and equal runs always have equal anchors.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = [(t or "").encode().lower().split() for t in part.column(1).to_pylist()]
+                sizes = np.array([len(t) for t in texts])
+                if sizes.sum() < RUN_WORDS:
+                    continue
+                words = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(texts)), np.uint64, sizes.sum())
+                anchors = sliding_window_view(run_hashes(words, ANCHOR_WORDS), RUN_WORDS - ANCHOR_WORDS + 1).min(1)
+                text = np.repeat(np.arange(len(texts)), sizes)
+                whole = np.flatnonzero(text[: len(anchors)] == text[RUN_WORDS - 1 :])
+                cuts = np.flatnonzero((np.diff(whole, prepend=-2) != 1) | (np.diff(anchors[whole], prepend=np.uint64(0)) != 0))
+                firsts = whole[cuts]
+                columns = [pa.array(anchors[firsts].view(np.int64))]
+                if with_runs:
+                    hashes = run_hashes(words, RUN_WORDS)[whole]
+                    places = (firsts - (np.cumsum(sizes) - sizes)[text[firsts]]).astype(np.int32)
+                    ends = pa.py_buffer((8 * np.append(cuts, len(whole))).astype(np.int32))
+                    data = pa.Array.from_buffers(pa.binary(), len(cuts), [None, ends, pa.py_buffer(hashes)])
+                    columns += [part.column(0).take(pa.array(text[firsts])), pa.array(places), data]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "key", "first", "data"][: len(columns)])
+
+    return run
+
+
+def _shared_runs(pieces: pa.Table) -> pa.RecordBatch:
+    """Stretches of runs that texts with different keys share, each with the first place of the same runs.
+
+    Pieces come ordered by anchor, key and place, all of an anchor together.
+    """
+    data = pieces["data"].to_pylist()
+    hashes = np.frombuffer(b"".join(data), np.uint64)
+    sizes = np.array([len(d) // 8 for d in data])
+    piece = np.repeat(np.arange(len(data)), sizes)
+    place = pieces["first"].to_numpy()[piece] + np.arange(len(piece)) - (np.cumsum(sizes) - sizes)[piece]
+    keys = pieces["key"].combine_chunks()
+    code = keys.dictionary_encode().indices.to_numpy()[piece]
+    order = np.argsort(hashes, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+    ends = np.append(starts[1:], len(order))
+    shared = code[order[starts]] != code[order[ends - 1]]
+    source = np.full(len(order), -1)
+    source[order] = np.repeat(np.where(shared, order[starts], -1), ends - starts)
+    found = np.flatnonzero(source >= 0)
+    source = source[found]
+    new = (np.diff(found, prepend=-2) != 1) | (np.diff(source, prepend=-2) != 1)
+    new |= (np.diff(piece[found], prepend=-1) != 0) | (np.diff(piece[source], prepend=-1) != 0)
+    cuts = np.flatnonzero(new)
+    lengths = np.diff(np.append(cuts, len(found)))
+    at, of = found[cuts], source[cuts]
+    columns = [keys.take(pa.array(piece[at])), pa.array(place[at], pa.int32()), pa.array(lengths, pa.int32())]
+    columns += [keys.take(pa.array(piece[of])), pa.array(place[of], pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, ["key", "first", "runs", "source", "source_first"])
+
+
+def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        anchors = batch.column(0).to_numpy()
+        # The last anchor's pieces may go on in the next batch.
+        last = int(np.flatnonzero(anchors == anchors[-1])[0])
+        if last or held and held[-1].column(0)[-1].as_py() != anchors[0]:
+            whole = pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+            yield _shared_runs(whole)
+        held.append(batch.slice(last))
+    if held:
+        yield _shared_runs(pa.Table.from_batches(held))
+
+
+def shared_passages(texts: DataFrame) -> DataFrame:
+    """Every run of ``RUN_WORDS`` words or more that texts with different keys share, up to its exact ends.
+
+    Takes ``key`` and text. A place is listed with the first text that has the
+    same words; one stretch of that text, and all that repeats parts of it,
+    are a group.
+    """
+    kind = texts.schema["key"].dataType.simpleString()
+    anchors = texts.mapInArrow(_pieces(False), "anchor long").groupBy("anchor").count().filter("count > 1")
+    pieces = only(texts.mapInArrow(_pieces(True), f"anchor long, key {kind}, first int, data binary"), anchors, "anchor")
+    rows = pieces.repartition("anchor").sortWithinPartitions("anchor", "key", "first")
+    runs = rows.mapInArrow(_match, f"key {kind}, first int, runs int, source {kind}, source_first int")
+    # Stretches that go on in the next piece become one.
+    line = Window.partitionBy("key", "source", "shift").orderBy("first")
+    before = F.lag(F.col("first") + F.col("runs")).over(line)
+    marked = runs.withColumn("shift", F.col("first") - F.col("source_first")).withColumn("new", F.when(before == F.col("first"), 0).otherwise(1))
+    parts = marked.withColumn("part", F.sum("new").over(line))
+    joined = parts.groupBy("key", "source", "shift", "part").agg(F.min("first").alias("first"), F.sum("runs").cast("int").alias("runs")).checkpoint()
+    origins = joined.filter("key = source and shift = 0").select("source", F.col("first").alias("low"), (F.col("first") + F.col("runs")).alias("high"))
+    at = F.col("first") - F.col("shift")
+    found = joined.join(origins, "source").filter((at >= F.col("low")) & (at < F.col("high")))
+    return found.select("key", "first", (F.col("runs") + RUN_WORDS - 1).alias("n_words"), F.xxhash64("source", "low").alias("group_id"), F.col("source").alias("group_first"))
+
+
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, similarity: float = 0.8) -> DataFrame:
     """Passages that texts with different keys share, exactly or nearly.
 
     Returns for each place its key, ``first_word`` and ``n_words``,
     ``group_id``, ``group_first`` (the smallest key of the group) and
     ``keep``, true for that key's places; the others can be removed. Places
-    may overlap. Paragraphs under ``least_words`` words and runs of sentences
-    under ``RUN_WORDS`` may repeat; null, empty and unique texts give no rows,
+    may overlap. Paragraphs under ``least_words`` words may have near
+    copies, and equal runs under ``RUN_WORDS`` words may repeat; null, empty and unique texts give no rows,
     and what only repeats within one key's texts stays.
     """
     spark = docs.sparkSession
@@ -172,7 +282,7 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     # Copies meet first; only one of each paragraph goes into the bands.
     classes = places.groupBy("digest").agg(F.min("key").alias("least"), F.max("key").alias("last"))
-    lines = places.filter("data is not null").groupBy("digest").agg(F.min("key").alias("least"), F.min("data").alias("data"))
+    lines = places.groupBy("digest").agg(F.min("key").alias("least"), F.min("data").alias("data"))
     banded = lines.select("digest", "data").mapInArrow(_band_keys, "band long, digest long")
     met = banded.withColumn("n", F.count("*").over(Window.partitionBy("band"))).filter("n > 1").checkpoint()
 
@@ -189,5 +299,5 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     joined = classes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("group_id", F.coalesce("component", "digest"))
     shared = joined.groupBy("group_id").agg(F.min("least").alias("group_first"), F.max("last").alias("last")).filter("group_first <> last")
     repeated = joined.select("digest", "group_id").join(shared.drop("last"), "group_id")
-    found = places.join(repeated, "digest")
+    found = places.join(repeated, "digest").select("key", "first", "n_words", "group_id", "group_first").union(shared_passages(texts))
     return found.select(F.col("key").alias(key), F.col("first").alias("first_word"), "n_words", "group_id", "group_first", (F.col("key") == F.col("group_first")).alias("keep"))
