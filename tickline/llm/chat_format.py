@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tickline.session import ship_package
 
 Turns = list[tuple[str, str]]
-#: Earlier turns that are rendered with a new one; shorter conversations are rendered from their start.
+#: Earlier turns that are rendered with a new one by the library's own template, which renders each turn by itself.
 CONTEXT = 64
 TURN = re.compile(r"### (.*?): (.*)</turn>\n", re.DOTALL)
 
@@ -44,9 +44,13 @@ def read_turn(piece: str) -> tuple[str, str]:
 
 
 class IncrementalRenderer:
-    """Renders a conversation turn by turn and tells what each turn added."""
+    """Renders a conversation turn by turn and tells what each turn added.
 
-    def __init__(self, template: Callable[[Turns], str], context: int = CONTEXT):
+    Whole prefixes are rendered and compared. ``context``, a number of earlier
+    turns to keep, is only for templates that render each turn by itself.
+    """
+
+    def __init__(self, template: Callable[[Turns], str], context: int | None = None):
         self.template, self.context = template, context
         self.turns: Turns = []
         self.before = template([])
@@ -57,21 +61,21 @@ class IncrementalRenderer:
         output = self.template(self.turns)
         kept = output.startswith(self.before)
         added = output[len(self.before) :] if kept else ""
-        if len(self.turns) > self.context:
+        if self.context is not None and len(self.turns) > self.context:
             del self.turns[: self.context // 2]
             output = self.template(self.turns)
         self.before = output
         return added, kept
 
 
-def _render(template: Callable[[Turns], str]):
+def _render(template: Callable[[Turns], str], context: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: object = run  # equals no id
         for batch in batches:
             ids, out = batch.column(0), []
             for key, role, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != current:
-                    current, number, end, renderer = key, 0, 0, IncrementalRenderer(template)
+                    current, number, end, renderer = key, 0, 0, IncrementalRenderer(template, context)
                     end = len(renderer.before)
                 added, kept = renderer.add(role or "", text or "")
                 out.append((number, end, end + len(added), added, not kept))
@@ -83,20 +87,25 @@ def _render(template: Callable[[Turns], str]):
     return run
 
 
-def render_turns(turns: DataFrame, template: Callable[[Turns], str] = render, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def render_turns(turns: DataFrame, template: Callable[[Turns], str] = render, key: str = "conv_id", order: str = "turn", role: str = "role", text: str = "text", context: int | None = None) -> DataFrame:
     """One row per turn: the key, ``number`` from 0, ``start`` and ``end`` in the conversation's formatted text, that ``piece``, and ``rewrites``.
 
     Turns come in the order of ``order``, then role and text; nulls first.
     Null roles and texts are empty; repeated rows are turns of their own.
-    Rows of a conversation stream through one task in order, which holds at
-    most ``CONTEXT`` turns, so a conversation of any length fits. ``rewrites``
-    marks turns at which the template changed what it had written before.
+    Rows of a conversation stream through one task in order. ``rewrites``
+    marks turns at which the template changed what it had written before; to
+    tell, the task holds the conversation and renders it anew for each turn.
+    With ``context`` it holds that many turns only, so a conversation of any
+    length fits: for templates that render each turn by itself, as the
+    library's own does, which always runs so.
     """
+    if template is render and context is None:
+        context = CONTEXT
     ship_package(turns.sparkSession)
     rows = turns.select(key, order, role, text).repartition(key).sortWithinPartitions(key, order, role, text)
     kind = turns.schema[key].dataType.simpleString()
     fields = f"`{key}` {kind}, number long, start long, end long, piece string, rewrites boolean"
-    return rows.select(key, role, text).mapInArrow(_renamed(_render(template), key), fields)
+    return rows.select(key, role, text).mapInArrow(_renamed(_render(template, context), key), fields)
 
 
 def _renamed(run, key: str):
@@ -113,18 +122,23 @@ def _digest(learned_role: str):
         state = None
 
         def row():
-            n, every, loss_chars, loss, chars = state
-            return current, n, every.hexdigest(), loss_chars, loss.hexdigest(), chars
+            n, every, loss_chars, loss, chars, rewrites = state
+            if rewrites:
+                return current, n, None, None, None, None, True
+            return current, n, every.hexdigest(), loss_chars, loss.hexdigest(), chars, False
 
         for batch in batches:
             done = []
-            for key, piece in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, piece, rewrites in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != current:
                     if state:
                         done.append(row())
-                    current, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                role, text = read_turn(piece)
+                    current, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, False]
                 state[0] += 1
+                state[5] |= rewrites
+                if state[5]:
+                    continue
+                role, text = read_turn(piece)
                 state[1].update(f"{role}\n{text}\n".encode())
                 if role == learned_role:
                     state[2] += len(text)
@@ -138,20 +152,22 @@ def _digest(learned_role: str):
 
 
 def _digest_batch(rows: list[tuple], key: pa.Field) -> pa.RecordBatch:
-    types = key.type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()
-    columns = zip(*rows) if rows else [[]] * 6
-    names = [key.name, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    types = key.type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.bool_()
+    columns = zip(*rows) if rows else [[]] * 7
+    names = [key.name, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "rewrites"]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def conversation_digests(turns: DataFrame, key: str = "conv_id", learned_role: str = "assistant", **columns: str) -> DataFrame:
+def conversation_digests(turns: DataFrame, key: str = "conv_id", learned_role: str = "assistant", template: Callable[[Turns], str] = render, **columns: str) -> DataFrame:
     """Per conversation, read back from its formatted text: turns, their digest, and what the loss covers.
 
     The loss covers the text of ``learned_role``'s turns alone, without
     marks. Columns: the key, ``n_turns``, ``turns_sha256``, ``loss_chars``,
-    ``loss_sha256`` and ``formatted_chars``.
+    ``loss_sha256``, ``formatted_chars`` and ``rewrites``. Another
+    ``template`` must write turns in the same form. If it changes what it had
+    written before, ``rewrites`` is true and the columns between are null.
     """
-    rendered = render_turns(turns, key=key, **columns)
+    rendered = render_turns(turns, template, key=key, **columns)
     kind = turns.schema[key].dataType.simpleString()
-    fields = f"`{key}` {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return rendered.select(key, "piece").mapInArrow(_digest(learned_role), fields)
+    fields = f"`{key}` {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, rewrites boolean"
+    return rendered.select(key, "piece", "rewrites").mapInArrow(_digest(learned_role), fields)
