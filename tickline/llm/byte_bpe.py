@@ -25,8 +25,10 @@ from tickline.llm.rows import map_texts
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: Encoded pre-tokens that a Python worker remembers before it starts afresh.
-REMEMBERED = 1 << 20
+#: Encoded pre-tokens that a task remembers before it starts afresh, about 200 bytes each.
+REMEMBERED = 1 << 17
+#: Longer pre-tokens are not remembered.
+LONGEST_REMEMBERED = 64
 #: Texts whose new pre-tokens share one queue.
 TEXTS_AT_ONCE = 2048
 #: Buckets with fewer entries are merged one entry at a time, which costs less than array operations.
@@ -57,7 +59,6 @@ class BytePairCodec:
         self.joined = joined
         self.pairs = np.array(sorted(joined))
         self.pair_ranks = np.array([joined[p] for p in self.pairs.tolist()] + [self.none])
-        self.seen: dict[str, tuple[bytes, bytes]] = {}
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which two tokens merge, or ``none``."""
@@ -164,40 +165,38 @@ class BytePairCodec:
             push_all(waiting[rank_at[waiting] == rank])
         return ids[~gone][1:]
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode new pre-tokens, and decode their ids, for later look-ups."""
-        new = [p for p in pieces if p not in self.seen]
-        if not new:
-            return
-        if len(self.seen) + len(new) > REMEMBERED:
-            self.seen.clear()
-            new = list(pieces)
-        raw = [p.encode() for p in new]
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each pre-token, as little-endian unsigned 32-bit integers."""
+        raw = [p.encode() for p in pieces]
         whole = [self.ranks.get(r) for r in raw]
         ids = self.merge([r for r, w in zip(raw, whole) if w is None]).astype("<u4")
         ends = iter(np.flatnonzero(ids == self.none).tolist())
-        start = 0
-        for piece, token in zip(new, whole):
+        start, packed = 0, []
+        for token in whole:
             if token is None:
                 end = next(ends)
-                own = ids[start:end]
+                packed.append(ids[start:end].tobytes())
                 start = end + 1
-                self.seen[piece] = own.tobytes(), self.decode(own.tolist())
             else:
-                self.seen[piece] = token.to_bytes(4, "little"), self.tokens[token]
+                packed.append(token.to_bytes(4, "little"))
+        return packed
 
-    def round_trip(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """For each text its ids, as little-endian unsigned 32-bit integers, and the bytes they decode to."""
+    def encode_texts(self, texts: list[str], seen: dict[str, bytes]) -> list[bytes]:
+        """The packed ids of each text. ``seen`` holds pre-tokens met before, and stays small."""
         split = [self.split(text) for text in texts]
-        self.learn(set().union(*split))
-        out = []
-        for pieces in split:
-            both = [*map(self.seen.__getitem__, pieces)]
-            out.append((b"".join([ids for ids, _ in both]), b"".join([decoded for _, decoded in both])))
-        return out
+        new = list(set().union(*split) - seen.keys())
+        seen.update(zip(new, self.encode_pieces(new)))
+        packed = [b"".join(map(seen.__getitem__, pieces)) for pieces in split]
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        else:
+            for piece in new:
+                if len(piece) > LONGEST_REMEMBERED:
+                    del seen[piece]
+        return packed
 
     def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.round_trip([text])[0][0], "<u4").tolist()
+        return np.frombuffer(self.encode_texts([text], {})[0], "<u4").tolist()
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -223,12 +222,14 @@ def encode_documents(docs: DataFrame, rank_path: str, key: str = "doc_id", text:
 
     def build():
         bpe = codec(ranks.value)
+        seen: dict[str, bytes] = {}  # ends with the task, as idle workers would keep it
 
         def compute(texts: list[str]) -> list[tuple]:
             rows = []
-            for packed, decoded in bpe.round_trip(texts):
-                row = len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded).hexdigest()
-                rows.append((*row, np.frombuffer(packed, "<u4").astype("i8")) if with_ids else row)
+            for packed in bpe.encode_texts(texts, seen):
+                ids = np.frombuffer(packed, "<u4")
+                row = len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(bpe.decode(ids.tolist())).hexdigest()
+                rows.append((*row, ids.astype("i8")) if with_ids else row)
             return rows
 
         return compute

@@ -215,8 +215,10 @@ def padded(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
 def train_on(pages: DataFrame, page: str = "html", sample: int = 256, longest: int = 50_000) -> BlockLabeller:
     """A labeller trained on at most ``sample`` pages of at most ``longest`` characters whose markup names the main text."""
     usable = pages.select(F.col(page).alias("_page")).filter((F.length("_page") <= longest) & F.col("_page").rlike("(?i)<(article|main)[ >]"))
-    chosen = usable.orderBy(F.xxhash64("_page")).limit(sample).collect()
-    return BlockLabeller().train([blocks_of(row[0]) for row in chosen])
+    mixed = F.xxhash64("_page").alias("_mixed")
+    chosen = usable.select(mixed).orderBy("_mixed").limit(sample).distinct()  # hashes alone, so that few pages reach the driver
+    fetched = usable.withColumn("_mixed", mixed).join(F.broadcast(chosen), "_mixed").groupBy("_mixed").agg(F.first("_page").alias("_page"))
+    return BlockLabeller().train([blocks_of(row["_page"]) for row in sorted(fetched.collect())])
 
 
 def extract_main_text(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"), page: str = "html", labeller: BlockLabeller | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm import byte_bpe, decontamination, html_extraction, paragraph_dedup, quality, secret_scan, simhash, toxicity, vector_search
+from tickline.llm import byte_bpe, decontamination, html_extraction, lexical_search, packing, paragraph_dedup, quality, secret_scan, simhash, toxicity, vector_search
 
 #: One document in so many is held out of training.
 FOLDS = 5
@@ -71,11 +71,15 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+def whole_steps(vector: Column | str) -> Column:
+    """The components of a vector in steps of 1/256, as whole numbers."""
+    return F.transform(vector, lambda x: F.floor(256 * x.cast("double")))
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best inner products for every fiftieth embedding, over components in steps of 1/256."""
     rows = read(spark, base_dir, "embeddings").filter(vector_search.usable(F.col("embedding")))
-    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    vectors = rows.select("vec_id", steps.alias("vector"))
+    vectors = rows.select("vec_id", whole_steps("embedding").alias("vector"))
     return vector_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"))
 
 
@@ -87,3 +91,14 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The long paragraphs that documents share, and which of each group to keep."""
     return paragraph_dedup.repeated_paragraphs(read(spark, base_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(read(spark, base_dir, "documents"), vocabulary)

@@ -75,11 +75,8 @@ def score_quality(docs: DataFrame, training_docs: DataFrame, labels: DataFrame,
     texts get the score of an empty text. Without any labels every score is
     one half. Repeated rows stay.
     """
-    counts = {r[0]: r[1] for r in labels.join(training_docs.select(key), key, "left_semi").groupBy(label).count().collect()}
-    known = counts.get(0, 0) + counts.get(1, 0)
-    good, bad, calibrate = train_quality(
-        labelled_sample(training_docs, labels, label, per_class, key, text), counts.get(1, 0) / known if known else 0.5
-    )
+    sample, counts = labelled_sample(training_docs, labels, label, per_class, key, text)
+    good, bad, calibrate = train_quality(sample, counts.get(1, 0) / sum(counts.values()) if counts else 0.5)
 
     def build():
         features = CompressionFeatures(good, bad)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,6 +16,8 @@ from tickline.session import ship_package, work_dir
 
 #: Rows whose texts are turned into Python strings at once.
 ROWS_AT_ONCE = 256
+#: Bytes of text from which on fewer rows are taken at once; a longer text comes alone.
+BYTES_AT_ONCE = 4 << 20
 #: The column that ``numbered`` adds.
 ROW_ID = "_row_id"
 
@@ -28,6 +32,17 @@ def numbered(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def slices(texts: pa.Array, at_once: int) -> Iterator[tuple[int, int]]:
+    """Start and length of stretches of at most ``at_once`` texts and ``BYTES_AT_ONCE`` bytes, or of one text."""
+    read = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        within = np.searchsorted(read, BYTES_AT_ONCE + (read[start - 1] if start else 0), side="right")
+        end = min(start + at_once, max(int(within), start + 1))
+        yield start, end - start
+        start = end
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -39,8 +54,9 @@ def map_texts(
     """The ``keep`` columns of every row, and ``fields`` computed from its text.
 
     ``build`` runs once in each task and returns a function from a list of at
-    most ``at_once`` texts to one tuple for each. Null texts are passed as empty. Kept columns never pass through Python
-    objects, so large ids stay exact; other columns of ``df`` are not read.
+    most ``at_once`` texts, fewer if they are long, to one tuple for each. Null
+    texts are passed as empty. Kept columns never pass through Python objects,
+    so large ids stay exact; other columns of ``df`` are not read.
     """
     ship_package(df.sparkSession)
     added = _parse_datatype_string(fields)
@@ -51,8 +67,8 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = build()
         for batch in batches:
-            for start in range(0, batch.num_rows, at_once):
-                part = batch.slice(start, at_once)
+            for start, length in slices(batch.column(len(keep)), at_once):
+                part = batch.slice(start, length)
                 rows = compute([t or "" for t in part.column(len(keep)).to_pylist()])
                 made = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names)

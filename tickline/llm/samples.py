@@ -8,21 +8,33 @@ from pyspark.sql import functions as F
 
 #: Longer texts are scored like any other but don't enter the training sample.
 LONGEST_SAMPLE = 32_768
+#: Candidates for each place in the sample, so that few of them leave it short.
+CANDIDATES = 8
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id", text: str = "text") -> list[tuple[str, int]]:
-    """Up to ``per_class`` texts with label 1 and as many with label 0, in a fixed random order.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, key: str = "doc_id", text: str = "text") -> tuple[list[tuple[str, int]], dict[int, int]]:
+    """Up to ``per_class`` texts with label 1 and as many with label 0, in a fixed random order, and how many rows have each label.
 
-    At most ``2 * per_class * LONGEST_SAMPLE`` characters reach the driver,
-    however large the tables are. Null labels, keys and texts take no part.
+    The rows are chosen by a hash of their keys. Only keys and hashes are
+    shuffled; texts are read for the chosen rows alone, which are broadcast,
+    at most ``2 * per_class``. So at most ``2 * per_class * LONGEST_SAMPLE``
+    characters reach the driver, however large the tables are. Null labels,
+    keys and texts take no part.
     """
-    rows = docs.select(key, F.col(text).alias("_text")).filter(F.length("_text").between(1, LONGEST_SAMPLE))
-    marked = rows.join(labels.select(key, F.col(label).alias("_label")), key)
-    found: list[tuple[int, str, int]] = []
-    for value in (0, 1):
-        mixed = marked.filter(F.col("_label") == value).select(F.xxhash64(F.col(key), F.lit(7)).alias("h"), "_text", "_label")
-        found += [tuple(r) for r in mixed.orderBy("h", "_text").limit(per_class).collect()]
-    return [(t, y) for _, t, y in sorted(found)]
+    marks = labels.select(key, F.col(label).cast("int").alias("_label")).filter("_label in (0, 1)")
+    counts = {r[0]: r[1] for r in marks.join(docs.select(key), key, "left_semi").groupBy("_label").count().collect()}
+    mixed = F.xxhash64(F.col(key), F.lit(7)).alias("_mixed")
+    usable = docs.select(key, mixed, F.xxhash64(text).alias("_own"), F.col(text).alias("_text")).filter(F.length("_text").between(1, LONGEST_SAMPLE))
+    chosen = []
+    for value, n in counts.items():
+        some = F.pmod("_mixed", F.lit(1 << 20)) <= (CANDIDATES * per_class << 20) // n
+        own = usable.filter(some).select(key, "_mixed", "_own").join(marks.filter(F.col("_label") == value), key)
+        chosen += own.orderBy("_mixed", "_own").limit(per_class).select("_mixed", "_own", "_label").collect()
+    if not chosen:
+        return [], counts
+    wanted = docs.sparkSession.createDataFrame(chosen, "_mixed long, _own long, _label int").distinct()
+    texts = usable.join(F.broadcast(wanted), ["_mixed", "_own"]).groupBy("_mixed", "_own", "_label").agg(F.first("_text").alias("_text")).collect()
+    return [(r["_text"], r["_label"]) for r in sorted(texts, key=lambda r: r[:3])], counts
 
 
 class Calibration:

@@ -158,7 +158,7 @@ def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame,
     Null and empty texts hold no pattern and get the lowest score. Without
     labels only the fixed threat words count. Repeated rows stay.
     """
-    sample = labelled_sample(training_docs, labels, label, per_class, key, text)
+    sample, _ = labelled_sample(training_docs, labels, label, per_class, key, text)
     stems = learn_stems(sample)
     counter = PatternCounter(stems)
     features = np.array([counter(t) for t, _ in sample]).reshape(-1, len(PRIOR))
