@@ -26,13 +26,15 @@ from tickline.session import ship_package, work_dir
 #: Letters and digits of ASCII in lower case, blanks for all else in ASCII; other characters stay.
 TERM_BYTES = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b) in string.ascii_letters + string.digits else 32 for b in range(256))
 #: Postings of documents that a task holds while all queries pass.
-POSTINGS_AT_ONCE = 1 << 21
+POSTINGS_AT_ONCE = 1 << 19
+#: Rows of the index that are read at once.
+ROWS_AT_ONCE = 512
 #: Pairs of a query and a term in one pass over the index; more take further passes.
 QUERY_TERMS_AT_ONCE = 1 << 18
 #: Postings in a file of the index.
 POSTINGS_IN_FILE = 1 << 22
 #: Documents in the strata that a query visits first; each further visit takes four times as many.
-FIRST_VISIT = 1024
+FIRST_VISIT = 256
 
 
 def count_terms(rows: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -141,7 +143,7 @@ def _search(names: pa.Array, vocabulary: pa.Array, queries: list[tuple[np.ndarra
                 best[number] = strata.search(own, weights, k, best[number])
 
         rows = 0
-        for batch in batches:
+        for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             ids, m = (batch.column(c).to_numpy(zero_copy_only=False) for c in (key, "m"))
             sizes = batch.column("terms").value_lengths().to_numpy(zero_copy_only=False)
             known = pc.index_in(batch.column("terms").flatten(), value_set=vocabulary)
@@ -182,7 +184,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50, key: str = "d
     for number in range(passes):
         own = asked.filter(F.pmod(F.xxhash64(item), F.lit(passes)) == number).toArrow()
         terms = spark.createDataFrame([(t,) for t in own["term"].unique().to_pylist()], "term string")
-        holding = index.select(F.explode("terms").alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+        holding = index.select(F.explode("terms").alias("term")).join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
         weights = holding.select("term", weight(total, F.col("n")).alias("w")).filter("w > 0").toArrow()
         names = own[item].combine_chunks()
         whose = names.dictionary_encode(null_encoding="encode")
