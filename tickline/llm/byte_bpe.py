@@ -30,7 +30,7 @@ REMEMBERED = 1 << 17
 #: Longer pre-tokens are not remembered.
 LONGEST_REMEMBERED = 64
 #: Texts whose new pre-tokens share one queue.
-TEXTS_AT_ONCE = 2048
+TEXTS_AT_ONCE = 512
 #: Buckets with fewer entries are merged one entry at a time, which costs less than array operations.
 SMALL_BUCKET = 64
 #: Parts the pre-tokens of a queue; the byte never occurs in UTF-8.

@@ -38,35 +38,39 @@ FIRST_VISIT = 256
 
 
 def count_terms(rows: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The ``keep`` columns, ``n`` terms with repeats, the distinct ``terms`` and their ``counts``."""
+    """The ``keep`` columns, ``n`` terms with repeats, the distinct ``terms``, parted by blanks, and their ``counts``."""
 
     def build():
         def count(text: str) -> tuple:
             found = Counter(text.encode().translate(TERM_BYTES).split())
-            return found.total(), list(found), list(found.values())
+            return found.total(), b" ".join(found), list(found.values())
 
         return lambda texts: [*map(count, texts)]
 
-    return map_texts(rows, text, build, "n long, terms array<string>, counts array<int>", keep)
+    return map_texts(rows, text, build, "n long, terms string, counts array<int>", keep)
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the index of all documents that have a key and a term, and return it.
 
     One row per document: the key, its normaliser ``m`` and its postings,
-    ``terms`` and ``counts``. Rows are laid out by ``m``. A stratum that holds
-    a large share of all documents is spread over several files.
+    ``terms`` (parted by blanks) and ``counts``. Rows are laid out by ``m``; a
+    stratum that holds a large share of all postings spans several files.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "terms")
     count_terms(docs.filter(F.col(key).isNotNull()), text, (key,)).filter("n > 0").write.parquet(path)
     counted = spark.read.parquet(path)
-    size = counted.agg(F.count("*").alias("docs"), F.sum("n").alias("terms"), F.sum(F.size("terms")).alias("postings")).first()
-    normaliser = F.expr(f"50 + (50 * n * {size['docs']}L) div {size['terms'] or 1}L")
-    files = -(-(size["postings"] or 1) // POSTINGS_IN_FILE)
-    strata = counted.select(key, normaliser.alias("m"), "terms", "counts")
+    size = counted.agg(F.count("*").alias("docs"), F.sum("n").alias("terms"), F.sum(F.size("counts")).alias("postings")).first()
+    strata = counted.select(key, F.expr(f"50 + (50 * n * {size['docs']}L) div {size['terms'] or 1}L").alias("m"), "terms", "counts")
+    # Files take equal numbers of postings in the order of m; the table of strata is as long as texts differ in length.
+    lengths = strata.groupBy("m").agg(F.sum(F.size("counts")).alias("_size"))
+    lengths = lengths.withColumn("_before", F.coalesce(F.sum("_size").over(Window.orderBy("m").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    within = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / (1 << 20)
+    laid = strata.join(lengths, "m").withColumn("_file", F.floor((F.col("_before") + within * F.col("_size")) / POSTINGS_IN_FILE))
     path = work_dir(spark, "strata")
-    strata.repartitionByRange(files, "m", F.xxhash64(key)).sortWithinPartitions("m").write.parquet(path)
+    files = 1 + (size["postings"] or 0) // POSTINGS_IN_FILE
+    laid.repartition(files, "_file").sortWithinPartitions("m").select(strata.columns).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -145,8 +149,8 @@ def _search(names: pa.Array, vocabulary: pa.Array, queries: list[tuple[np.ndarra
         rows = 0
         for batch in (whole.slice(start, ROWS_AT_ONCE) for whole in batches for start in range(0, whole.num_rows, ROWS_AT_ONCE)):
             ids, m = (batch.column(c).to_numpy(zero_copy_only=False) for c in (key, "m"))
-            sizes = batch.column("terms").value_lengths().to_numpy(zero_copy_only=False)
-            known = pc.index_in(batch.column("terms").flatten(), value_set=vocabulary)
+            sizes = batch.column("counts").value_lengths().to_numpy(zero_copy_only=False)
+            known = pc.index_in(pc.split_pattern(batch.column("terms"), " ").flatten(), value_set=vocabulary)
             asked = known.is_valid().to_numpy(zero_copy_only=False)
             terms = known.fill_null(0).to_numpy(zero_copy_only=False)[asked].astype(np.int64)
             counts = batch.column("counts").flatten().to_numpy(zero_copy_only=False)[asked]
@@ -177,14 +181,14 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 50, key: str = "d
     ship_package(spark)
     index = build_index(docs.withColumn(key, F.col(key).cast("long")), key, text)
     total = index.count()
-    asked = count_terms(items, item_text, (item,)).select(item, F.explode("terms").alias("term")).distinct()
+    asked = count_terms(items, item_text, (item,)).filter("n > 0").select(item, F.explode(F.split("terms", " ")).alias("term")).distinct()
     passes = max(1, -(-asked.count() // QUERY_TERMS_AT_ONCE))
     schema = StructType([items.schema[item], StructField(key, LongType()), StructField("score", LongType())])
     found = spark.createDataFrame([], schema)
     for number in range(passes):
         own = asked.filter(F.pmod(F.xxhash64(item), F.lit(passes)) == number).toArrow()
         terms = spark.createDataFrame([(t,) for t in own["term"].unique().to_pylist()], "term string")
-        holding = index.select(F.explode("terms").alias("term")).join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+        holding = index.select(F.explode(F.split("terms", " ")).alias("term")).join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
         weights = holding.select("term", weight(total, F.col("n")).alias("w")).filter("w > 0").toArrow()
         names = own[item].combine_chunks()
         whose = names.dictionary_encode(null_encoding="encode")

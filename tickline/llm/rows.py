@@ -74,3 +74,19 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *made], names)
 
     return df.select(*(df[c] for c in keep), df[text].alias("_text")).mapInArrow(run, schema)
+
+
+def keep_texts(df: DataFrame, text: str, build: Callable[[], Callable[[list[str]], list[bool]]]) -> DataFrame:
+    """The rows of ``df`` whose text is accepted by the function that ``build`` returns, with all their columns.
+
+    Only texts pass through Python. Null texts are judged as empty.
+    """
+    ship_package(df.sparkSession)
+
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        accept = build()
+        for texts in batches:
+            parts = (texts.slice(start, length) for start, length in slices(texts, ROWS_AT_ONCE))
+            yield pa.array([accepted for part in parts for accepted in accept([t or "" for t in part.to_pylist()])], pa.bool_())
+
+    return df.filter(F.arrow_udf(judge, "boolean")(df[text]))

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.rows import map_texts
+from tickline.llm.rows import keep_texts, map_texts
 from tickline.llm.samples import Calibration, labelled_sample
 
 EVENTS = ("insult", "threat")
@@ -150,13 +151,11 @@ class PatternCounter:
 PRIOR = np.array([2.0, *(0.4 * ("targeted" in p) + 0.6 * ("threat" in p) - 0.5 * ("negated" in p) - 0.4 * ("reported" in p) for p in PATTERNS)])
 
 
-def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame, per_class: int = 1500, label: str = "toxic", key: str = "doc_id", text: str = "text", threshold: float = 0.5, keep: tuple[str, ...] | None = None) -> DataFrame:
-    """Each row's ``keep`` columns (the key, if not given), ``score`` (probability of being toxic) and ``predicted`` (1 from ``threshold`` on).
+def learn_toxicity(training_docs: DataFrame, labels: DataFrame, per_class: int = 1500, label: str = "toxic", key: str = "doc_id", text: str = "text") -> Callable[[], Callable[[list[str]], list[float]]]:
+    """A function that makes, in a task, the one from texts to their probabilities of being toxic.
 
     Stems and weights are learned from at most ``per_class`` labelled texts of
-    each class of ``training_docs``; nothing but the text enters a score.
-    Null and empty texts hold no pattern and get the lowest score. Without
-    labels only the fixed threat words count. Repeated rows stay.
+    each class. Without labels only the fixed threat words count.
     """
     sample, _ = labelled_sample(training_docs, labels, label, per_class, key, text)
     stems = learn_stems(sample)
@@ -166,18 +165,33 @@ def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame,
 
     def build():
         count = PatternCounter(stems)
+        return lambda texts: weigh(np.array([count(t) for t in texts])).tolist()
 
-        def compute(texts: list[str]) -> list[tuple]:
-            scores = weigh(np.array([count(t) for t in texts])).tolist()
-            return [(s, int(s >= threshold)) for s in scores]
+    return build
 
-        return compute
 
-    return map_texts(docs, text, build, "score double, predicted int", keep or (key,))
+def score_toxicity(docs: DataFrame, training_docs: DataFrame, labels: DataFrame, per_class: int = 1500, label: str = "toxic", key: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """Each row's key, ``score`` (probability of being toxic) and ``predicted`` (1 from ``threshold`` on).
 
+    The model is learned from ``training_docs``; nothing but the text enters a
+    score. Null and empty texts hold no pattern and get the lowest score.
+    Repeated rows stay.
+    """
+    learned = learn_toxicity(training_docs, labels, per_class, label, key, text)
+
+    def build():
+        score = learned()
+        return lambda texts: [(s, int(s >= threshold)) for s in score(texts)]
+
+    return map_texts(docs, text, build, "score double, predicted int", (key,))
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that aren't predicted to be toxic, each judged by its own text, with the same columns."""
-    rows = docs.select(F.struct("*").alias("_whole"), F.col(text).alias("_text"))
-    training = docs.select(key, F.col(text).alias("_text"))
-    return score_toxicity(rows, training, labels, key=key, text="_text", keep=("_whole",)).filter("predicted = 0").select("_whole.*")
+    learned = learn_toxicity(docs, labels, key=key, text=text)
+
+    def build():
+        score = learned()
+        return lambda texts: [s < threshold for s in score(texts)]
+
+    return keep_texts(docs, text, build)
