@@ -84,3 +84,19 @@ def test_history_merge_is_order_free_and_idempotent(spark, scratch):
         history_table.merge_runs(run, b)
     assert as_set(history_table.read_history(spark, a)) == expected
     assert as_set(history_table.read_history(spark, b)) == expected
+
+
+def test_a_run_that_grows_after_its_merge_loses_no_trade(spark, scratch):
+    def tick_row(snapshot, ticker, pos, t):
+        price = Decimal("20000.00")
+        return (snapshot, ticker, pos, price, 100, Decimal(0), Decimal(0), "BU", Decimal(100 * (pos + 1)), Decimal(0), False, Decimal(0), t)
+
+    first, second = dt.datetime(2024, 3, 4, 10, 30), dt.datetime(2024, 3, 4, 15, 12)
+    small = [tick_row(first, "AAA", 0, "10:00:00")]
+    other = [tick_row(second, "AAA", 0, "10:00:00"), tick_row(second, "CCC", 0, "11:00:00")]
+    grown = small + [tick_row(first, "AAA", 1, "09:30:00"), tick_row(first, "BBB", 0, "10:10:00")]
+    path = f"{scratch}/history"
+    for part in (small, other, grown, grown):
+        history_table.merge_runs(spark.createDataFrame(part, TICKS_SCHEMA), path)
+    expected = consolidate(spark.createDataFrame(grown + other, TICKS_SCHEMA)).select(*history_table.OUTPUT_COLUMNS)
+    assert {tuple(r) for r in history_table.read_history(spark, path).collect()} == {tuple(r) for r in expected.collect()}

@@ -37,9 +37,12 @@ def test_attempts_with_one_id_but_different_requests_both_count(spark):
 
 
 def test_total_must_be_a_json_integer(spark):
-    bodies = ['{"total": 1, "data": []}', '{"total": "1", "data": []}', '{"total": 1.5, "data": []}', "<html>", None]
+    good = '{"total": 1, "data": []}'
+    bodies = [good, '{"total": "1", "data": []}', '{"total": 1.5, "data": []}', "<html>", None]
+    # Made-up bodies that a lenient parser takes: quotes of the wrong kind, text or fields after the object, two objects, none.
+    bodies += ["{'total': 1, 'data': []}", good + ',"x":2', good + "x", good + "," + good, f"[{good}]", "", good[:-1]]
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(is_valid_body(body_struct("body")))
-    assert [r[0] for r in rows.collect()] == [True, False, False, False, False]
+    assert [r[0] for r in rows.collect()] == [True] + [False] * 11
 
 
 def test_prices_of_a_session_without_volume_are_null(spark):

@@ -16,7 +16,7 @@ TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 # A page body: the ticker's trade count so far and up to one page of ticks.
 # A ``total`` that is a JSON string or has a fraction gives NULL.
-BODY_SCHEMA = "page STRUCT<total: BIGINT, data: ARRAY<STRING>>, whole BOOLEAN"
+BODY_SCHEMA = "page ARRAY<STRUCT<total: BIGINT, data: ARRAY<STRING>>>, whole BOOLEAN"
 
 # Every tick field read as its JSON text, converted and checked afterwards.
 ELEMENT_SCHEMA = ", ".join(f"{name} STRING" for name in TICK_FIELDS)
@@ -28,20 +28,26 @@ _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 
 def body_struct(body: Column | str) -> Column:
-    """Parse a response body into ``struct<page: struct<total, data>, whole: boolean>``.
+    """Parse a response body; ``page_of`` and ``is_valid_body`` read the result.
 
     Bodies that are not JSON objects (HTML error pages, truncated text) give
-    NULL fields. The body is parsed as a field that another one follows:
-    ``whole`` is only reached, and true, when no text follows the body's JSON.
+    NULL fields. The body is parsed as the only element of a list that another
+    field follows: text after the body's JSON breaks the list or adds to it,
+    and ``whole`` is only reached, and true, behind it.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(F.concat(F.lit('{"page":'), body, F.lit(',"whole":true}')), BODY_SCHEMA)
+    return F.from_json(F.concat(F.lit('{"page":['), body, F.lit('],"whole":true}')), BODY_SCHEMA, {"allowSingleQuotes": "false"})
+
+
+def page_of(parsed: Column) -> Column:
+    """The ``total`` and ``data`` of a parsed body."""
+    return F.get(parsed["page"], F.lit(0))
 
 
 def is_valid_body(parsed: Column) -> Column:
     """True when the body is a JSON object with an integer total and a data array."""
     return F.coalesce(
-        parsed["whole"] & parsed["page"]["total"].isNotNull() & parsed["page"]["data"].isNotNull(),
+        parsed["whole"] & (F.size(parsed["page"]) == 1) & page_of(parsed)["total"].isNotNull() & page_of(parsed)["data"].isNotNull(),
         F.lit(False),
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import body_struct, conform_tick_strings, is_valid_body, tick_strings
+from tickline.functions.columns import body_struct, conform_tick_strings, is_valid_body, page_of, tick_strings
 from tickline.schema import PAGE_SIZE, TICK_COLUMNS, TICK_FIELDS
 
 REQUEST_KEY = ["snapshot_ts", "ticker", "stage", "page"]
@@ -44,8 +44,8 @@ def attempt_log(fetch_log: DataFrame) -> DataFrame:
         "ended_at",
         "landed_at",
         is_valid_body(parsed).alias("valid"),
-        parsed["page"]["total"].alias("total"),
-        F.size(parsed["page"]["data"]).alias("n_data"),
+        page_of(parsed)["total"].alias("total"),
+        F.size(page_of(parsed)["data"]).alias("n_data"),
     )
     light = light.withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("valid"))
     light = light.withColumn("is_error", ~F.col("ok"))
@@ -142,7 +142,7 @@ def chosen_pages(fetch_log: DataFrame) -> DataFrame:
     w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("_valid").desc(), "attempt", "fetch_id")
     ranked = parsed.withColumn("_rn", F.row_number().over(w))
     return ranked.where((F.col("_rn") == 1) & F.col("_valid")).select(
-        "fetch_id", *PAGE_KEY, "attempt", F.col("j.page.total").alias("total"), F.col("j.page.data").alias("data")
+        "fetch_id", *PAGE_KEY, "attempt", page_of(F.col("j"))["total"].alias("total"), page_of(F.col("j"))["data"].alias("data")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickline.functions.columns import event_ts, session_date
 from tickline.operators.feed import REQUEST_KEY, pages_planned
 from tickline.operators.sequence import ordered_scan
-from tickline.schema import TRADE_KEY
+from tickline.schema import MANIFEST_SCHEMA, TRADE_KEY
 from tickline.sources.archive import archive_layout
 
 LATE_AFTER_SECONDS = 3600
@@ -53,6 +53,12 @@ def snapshot_manifest(reqs: DataFrame, ticks: DataFrame) -> DataFrame:
     return out.select("snapshot_ts", "ticker", "total", "pages_planned", "pages_ok", "n_rows", status.alias("status"))
 
 
+def failed_runs(keys: DataFrame) -> DataFrame:
+    """Manifest rows of runs and tickers from which no response landed."""
+    known = {"snapshot_ts": F.col("snapshot_ts"), "ticker": F.col("ticker"), "status": F.lit("failed"), "total": F.lit(None)}
+    return keys.select(*[known.get(f.name, F.lit(0)).cast(f.dataType).alias(f.name) for f in MANIFEST_SCHEMA.fields])
+
+
 def fetch_error_counts(reqs: DataFrame) -> DataFrame:
     """Per run and stage: requests, attempts, failed attempts and requests
     that never succeeded."""

@@ -23,9 +23,11 @@ from tickline.sources.archive import parse_archive_lines
 from tickline.sources.tables import archive_lines, fetch_log
 
 
-def ingest_fetch_log(fetch: DataFrame, target: str) -> dict[str, str]:
+def ingest_fetch_log(fetch: DataFrame, target: str, expected: DataFrame | None = None) -> dict[str, str]:
     """Write ticks, quarantine and manifest for the runs and tickers in ``fetch``.
 
+    A (run, ticker) of ``expected`` that ``fetch`` lacks is in the manifest as failed.
+
     All three are partitioned by run and ticker and written with dynamic
     overwrite, so re-ingesting replaces exactly the (run, ticker) partitions
     present in ``fetch``. The parsed elements are computed once and reused
@@ -40,6 +42,10 @@ def ingest_fetch_log(fetch: DataFrame, target: str) -> dict[str, str]:
     tick_store.write_by_key(feed.bad_pages(fetch, elements), keys, paths["quarantine"])
     stored = tick_store.read_ticks(spark, paths["ticks"]).join(keys, RUN_KEY, "left_semi")
     manifest = reports.snapshot_manifest(feed.requests(feed.attempt_log(fetch)), stored)
+    if expected is not None:
+        absent = expected.select(*RUN_KEY).distinct().join(keys, RUN_KEY, "left_anti")
+        manifest = manifest.unionByName(reports.failed_runs(absent))
+        keys = keys.union(absent)
     tick_store.write_by_key(manifest, keys, paths["manifest"])
     elements.unpersist()
     return paths
