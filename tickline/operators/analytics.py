@@ -37,6 +37,42 @@ def daily_ohlcv(trades: DataFrame) -> DataFrame:
     )
 
 
+def daily_bar_revisions(trades: DataFrame) -> DataFrame:
+    """Every version of each daily bar, from the run that first showed its newest trades.
+
+    Trades are first reduced to one row per revision, then accumulated in the
+    order in which they became known. A running least (or greatest) pair of
+    trade order and price gives the first (or last) price known by then.
+    """
+    value = (F.col("p") * F.col("v")).cast("decimal(38,2)")
+    placed = F.struct(_order_key().alias("place"), "p")
+    fresh = trades.groupBy("ticker", "session_date", F.col("first_seen").alias("known_from")).agg(
+        F.min(placed).alias("first"),
+        F.max(placed).alias("last"),
+        F.max("p").alias("high"),
+        F.min("p").alias("low"),
+        F.sum("v").alias("volume"),
+        F.sum(value).alias("value"),
+        F.count(F.lit(1)).alias("n_new"),
+    )
+    revisions = Window.partitionBy("ticker", "session_date").orderBy("known_from")
+    known = revisions.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return fresh.select(
+        "ticker",
+        "session_date",
+        "known_from",
+        F.row_number().over(revisions).alias("revision"),
+        F.min("first").over(known)["p"].alias("open"),
+        F.max("high").over(known).alias("high"),
+        F.min("low").over(known).alias("low"),
+        F.max("last").over(known)["p"].alias("close"),
+        F.sum("volume").over(known).cast("long").alias("volume"),
+        F.sum("value").over(known).cast("decimal(38,2)").alias("value"),
+        F.sum("n_new").over(known).alias("n_trades"),
+        "n_new",
+    )
+
+
 def minute_bars(trades: DataFrame) -> DataFrame:
     bar_start = F.date_trunc("minute", event_ts("session_date", "t")).cast("timestamp_ntz")
     return (

@@ -35,6 +35,11 @@ def consolidate_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaders.every_trade(spark, base_dir)
 
 
+def consolidate_trades_feed_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each trade once over the ingested runs alone."""
+    return loaders.feed_trades(spark, base_dir)
+
+
 def check_reference_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.check_reference_change(loaders.ingested_ticks(spark, base_dir), ref_prices(spark, base_dir))
 

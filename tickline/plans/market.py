@@ -19,6 +19,11 @@ def daily_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.daily_ohlcv(loaders.every_trade(spark, base_dir))
 
 
+def daily_bar_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each daily bar, as it was known after each run."""
+    return analytics.daily_bar_revisions(loaders.every_trade(spark, base_dir))
+
+
 def minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.minute_bars(loaders.every_trade(spark, base_dir))
 

@@ -26,6 +26,11 @@ def fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "page_fetches")
 
 
+def late_fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fetch log of runs whose rows landed over several days."""
+    return read_table(spark, base_dir, "late_page_fetches")
+
+
 def archive_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of stored CSV snapshot files: ``path``, ``line_no``, ``line``."""
     return read_table(spark, base_dir, "archive_lines", ["path", "line_no", "line"])

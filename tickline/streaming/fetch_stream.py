@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,25 +106,27 @@ def stream_source(source: str) -> tuple[str, str | None]:
 
 def run_fetch_stream(
     spark: SparkSession,
-    source: str,
+    source: str | Sequence[str],
     root: str,
     outputs: Sequence[StreamOutput] = (),
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ):
-    """Start the stream over the landing folder or file ``source``.
+    """Start the stream over the landing folder or file ``source``, or several read together.
 
     With no ``processing_time`` the stream processes everything available and
     stops (``availableNow``), which is how a scheduled job runs it; with one,
     it keeps polling at that interval. Returns the streaming query.
     """
-    reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder, name = stream_source(source)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
+
+    def read(path: str) -> DataFrame:
+        reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        folder, name = stream_source(path)
+        return (reader.option("pathGlobFilter", name) if name else reader).parquet(folder)
+
+    stream = reduce(DataFrame.unionByName, map(read, [source] if isinstance(source, str) else source))
     writer = (
         stream.writeStream.foreachBatch(FetchLogBatches(root, outputs))
         .option("checkpointLocation", f"{root}/_checkpoint")
@@ -132,7 +135,7 @@ def run_fetch_stream(
     return writer.start()
 
 
-def process_available(spark: SparkSession, source: str, root: str, outputs: Sequence[StreamOutput] = (), **kwargs) -> None:
+def process_available(spark: SparkSession, source: str | Sequence[str], root: str, outputs: Sequence[StreamOutput] = (), **kwargs) -> None:
     """Run the stream until all available input is processed."""
     query = run_fetch_stream(spark, source, root, outputs, **kwargs)
     query.awaitTermination()

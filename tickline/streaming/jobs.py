@@ -10,19 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickline.schema import MANIFEST_SCHEMA
 from tickline.session import ensure_checkpoint_dir, work_dir
 from tickline.sinks import tick_store
 from tickline.sources.tables import table_path
 from tickline.streaming.fetch_stream import process_available
-from tickline.streaming.outputs import FetchHealth, GapAlerts, MinuteBars, NewTrades, SessionTotals
+from tickline.streaming.outputs import FetchHealth, GapAlerts, GapClosures, MinuteBars, NewTrades, SessionTotals
 
 
-def _run(spark: SparkSession, base_dir: str, name: str, outputs, root: str | None, max_files_per_trigger: int | None) -> str:
+def _run(spark: SparkSession, base_dir: str, name: str, outputs, root: str | None, max_files_per_trigger: int | None, tables: tuple[str, ...] = ("page_fetches",)) -> str:
     ensure_checkpoint_dir(spark)
     root = root or work_dir(spark, name)
-    process_available(
-        spark, table_path(base_dir, "page_fetches"), root, outputs, max_files_per_trigger=max_files_per_trigger
-    )
+    process_available(spark, [table_path(base_dir, t) for t in tables], root, outputs, max_files_per_trigger=max_files_per_trigger)
     return root
 
 
@@ -32,6 +31,18 @@ def ingest_stream(spark: SparkSession, base_dir: str, root: str | None = None, m
     return tick_store.read_ticks(spark, f"{root}/ticks")
 
 
+def stream_manifest(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The manifest of every run and ticker, as the ingestion keeps it current."""
+    root = _run(spark, base_dir, "manifest-stream", [], root, max_files_per_trigger)
+    return tick_store.read_by_key(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+
+
+def gap_closure_by_stream(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Which feed gaps other runs explain, kept current as pages land, also those that land days late."""
+    root = _run(spark, base_dir, "gap-closure-stream", [GapClosures()], root, max_files_per_trigger, ("page_fetches", "late_page_fetches"))
+    return GapClosures.read(spark, root)
+
+
 def new_trades_stream(spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each trade once, when a landed snapshot first shows it."""
     root = _run(spark, base_dir, "new-trades-stream", [NewTrades()], root, max_files_per_trigger)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.functions.columns import event_ts, session_date, snapshot_name
-from tickline.operators import analytics, checks, feed
+from tickline.operators import analytics, checks, closure, feed
 from tickline.operators.trades import consolidate, with_trade_identity
 from tickline.schema import GAP_SCHEMA, PRICE, RUN_KEY, TRADE_ATTRS, TRADE_KEY
 from tickline.sinks import tick_store
@@ -48,6 +48,12 @@ TRADE_SCHEMA = T.StructType(
 )
 
 
+CLOSURE_SCHEMA = (
+    "snapshot_ts TIMESTAMP_NTZ, feed_pos BIGINT, missing_bu DECIMAL(18,2), missing_sd DECIMAL(18,2), "
+    "found_bu DECIMAL(18,2), found_sd DECIMAL(18,2), closed BOOLEAN"
+)
+
+
 def _write_clock(spark: SparkSession, path: str, batch_id: int, value: DataFrame) -> None:
     """Record this micro-batch's greatest time (one row, keyed by batch id)."""
     value.select(F.lit(batch_id).cast("long").alias("batch_id"), F.col("value").cast("timestamp_ntz").alias("value")).write.mode(
@@ -84,15 +90,21 @@ def record_runs(spark: SparkSession, root: str, keys: DataFrame) -> None:
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(f"{root}/runs")
 
 
-def session_trades(spark: SparkSession, root: str, keys: DataFrame, runs: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Consolidated trades of every affected (ticker, session), over all stored
-    runs of those sessions, and the affected pairs."""
+def session_ticks(spark: SparkSession, root: str, keys: DataFrame, runs: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Ticks of every affected (ticker, session), over all stored runs of those
+    sessions, and the affected pairs."""
     record_runs(spark, root, keys)
     pairs, names = _session_runs(spark, root, keys, runs)
     ticks = spark.read.schema(tick_store.STORED_TICKS_SCHEMA).parquet(f"{root}/ticks")
     ticks = ticks.where(F.col("snapshot").isin(names) & F.col("feed_pos").isNotNull()).select(*tick_store.TICK_COLUMNS)
     ticks = ticks.withColumn("session_date", session_date("snapshot_ts")).join(pairs, ["ticker", "session_date"], "left_semi")
-    return consolidate(ticks.drop("session_date")), pairs
+    return ticks.drop("session_date"), pairs
+
+
+def session_trades(spark: SparkSession, root: str, keys: DataFrame, runs: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Consolidated trades of every affected (ticker, session), and the affected pairs."""
+    ticks, pairs = session_ticks(spark, root, keys, runs)
+    return consolidate(ticks), pairs
 
 
 class GapAlerts(StreamOutput):
@@ -150,6 +162,30 @@ class NewTrades(StreamOutput):
         return spark.read.schema(TRADE_SCHEMA).parquet(f"{root}/new_trades").select(*TRADE_SCHEMA.fieldNames())
 
 
+class GapClosures(StreamOutput):
+    """Feed gaps with what other runs show of the missing volume.
+
+    A late page can fill gaps of every run of its ticker's session, so these
+    are all compared anew, and their partition is replaced.
+    """
+
+    path = "gap_closures"
+
+    def update(self, spark, root, batch_id, keys, runs):
+        ticks, pairs = session_ticks(spark, root, keys, runs)
+        ticks = ticks.persist()
+        closures = closure.gap_closure(ticks).withColumn("session_date", session_date("snapshot_ts"))
+        # A pair without gaps keeps an empty row, which readers drop.
+        rows = pairs.join(closures, ["ticker", "session_date"], "left")
+        tick_store.write_partitioned(rows, f"{root}/{self.path}", ["session_date", "ticker"])
+        ticks.unpersist()
+
+    @staticmethod
+    def read(spark: SparkSession, root: str) -> DataFrame:
+        rows = spark.read.schema(CLOSURE_SCHEMA + ", session_date DATE, ticker STRING").parquet(f"{root}/gap_closures")
+        return rows.where("feed_pos IS NOT NULL").select("snapshot_ts", "ticker", "feed_pos", "missing_bu", "missing_sd", "found_bu", "found_sd", "closed")
+
+
 class SessionTotals(StreamOutput):
     """Distinct trades and volumes per ticker and session, recomputed for the
     affected sessions from all their stored runs."""
