@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tickline.operators import analytics, checks
-from tickline.operators.trades import consolidate
+from tickline.operators.trades import consolidate, session_dates
 from tickline.schema import TICKS_SCHEMA
 
 S1 = dt.datetime(2024, 3, 4, 10, 30)
@@ -144,3 +144,11 @@ def test_gap_closed_by_an_earlier_snapshot(spark):
     rows = gap_closure(spark.createDataFrame(s1 + s2 + s3, TICKS_SCHEMA)).collect()
     # S3 lacks the 10:05 buyer trade of 100 that S1 and S2 held.
     assert [(r.snapshot_ts, r.feed_pos, r.missing_bu, r.found_bu, r.closed) for r in rows] == [(S3, 0, D("100.00"), D("100.00"), True)]
+
+
+def test_runs_on_days_without_trading_belong_to_the_session_before(spark):
+    runs = [dt.datetime(2024, 3, d, h) for d, h in ((1, 15), (3, 15), (4, 0), (4, 15), (6, 10))]  # Friday, Sunday, its night, Monday, a holiday
+    ticks = spark.createDataFrame([(r, *snapshots()[0][0][1:]) for r in runs] + [(dt.datetime(2024, 2, 1, 15), *snapshots()[0][0][1:])], TICKS_SCHEMA)
+    calendar = spark.createDataFrame([(dt.date(2024, 3, d),) for d in (1, 4, 5, 7)], "session_date date")
+    found = {r.snapshot_ts: r.session_date for r in session_dates(ticks, calendar).collect()}
+    assert [found[r].day for r in runs] == [1, 1, 1, 4, 5] and found[dt.datetime(2024, 2, 1, 15)] is None

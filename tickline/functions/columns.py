@@ -109,11 +109,11 @@ def session_date(snapshot_ts: Column | str = "snapshot_ts") -> Column:
 
 def event_ts(session: Column | str, t: Column | str) -> Column:
     """Local wall-clock time of a trade: the session date at time of day ``t``;
-    NULL when ``t`` is not a valid HH:mm:ss time."""
+    NULL when ``t`` is not a valid HH:mm:ss time or there is no session."""
     session = F.col(session) if isinstance(session, str) else session
     t = F.col(t) if isinstance(t, str) else t
     return F.when(
-        valid_time(t),
+        valid_time(t) & session.isNotNull(),
         F.to_timestamp_ntz(F.concat_ws(" ", F.date_format(session, "yyyy-MM-dd"), t), F.lit("yyyy-MM-dd HH:mm:ss")),
     )
 

@@ -21,9 +21,24 @@ def with_session_date(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("session_date", session_date("snapshot_ts"))
 
 
-def session_dates(ticks: DataFrame) -> DataFrame:
-    """Session date and local event time of every tick."""
-    dated = with_session_date(ticks)
+def with_trading_days(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``session_date``, the last trading day of ``calendar`` (a column ``session_date``) up to the run's own day.
+
+    So a run at a weekend or on a holiday belongs to the session before it; one
+    before the first trading day has none. Days are looked up once each, in a
+    table with a row per day.
+    """
+    dated = with_session_date(ticks).withColumnRenamed("session_date", "_day")
+    days = dated.select("_day").distinct().withColumn("_open", F.lit(None).cast("date"))
+    days = days.union(calendar.select("session_date", "session_date").distinct()).groupBy("_day").agg(F.max("_open").alias("_open"))
+    upto = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = days.select("_day", F.max("_open").over(upto).alias("session_date"))
+    return dated.join(sessions, "_day", "left").select(*ticks.columns, "session_date")
+
+
+def session_dates(ticks: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Session date and local event time of every tick; with a ``calendar``, sessions are its trading days."""
+    dated = with_session_date(ticks) if calendar is None else with_trading_days(ticks, calendar)
     return dated.select("snapshot_ts", "ticker", "feed_pos", "session_date", event_ts("session_date", "t").alias("event_ts"))
 
 
