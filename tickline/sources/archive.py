@@ -19,6 +19,14 @@ from tickline.schema import TICK_COLUMNS, TICK_FIELDS
 HEADER = ",".join(TICK_FIELDS)
 
 
+def snapshot_file_key(path: str) -> list[F.Column]:
+    """Run time and ticker from a snapshot file's path; both NULL if it fits neither layout."""
+    snapshot = snapshot_ts_from_path(path)
+    ticker = F.regexp_extract(path, r"(?:^|/)data_([^/]+)\.csv$", 1)
+    fits = snapshot.isNotNull() & (ticker != "")
+    return [F.when(fits, snapshot).alias("snapshot_ts"), F.when(fits, ticker).alias("ticker")]
+
+
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
     """Parse every data line; ``ok`` marks lines that become ticks and
     ``reason`` says why the others do not.
@@ -34,20 +42,16 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     parts = F.split(text, ",", -1)
     fields = F.struct(*[F.get(parts, i).alias(name) for i, name in enumerate(TICK_FIELDS)])
     typed = conform_tick_strings(fields, ("True", "False"))
-    snapshot = snapshot_ts_from_path("path")
-    ticker = F.regexp_extract("path", r"(?:^|/)data_([^/]+)\.csv$", 1)
     parsed = lines.select(
         "path",
         F.col("line_no").cast("int").alias("line_no"),
-        snapshot.alias("snapshot_ts"),
-        F.when(ticker != "", ticker).alias("ticker"),
+        *snapshot_file_key("path"),
         (F.col("line_no") - 2).cast("long").alias("feed_pos"),
         F.size(parts).alias("n_fields"),
         typed.alias("x"),
     )
     reason = (
-        F.when(F.col("snapshot_ts").isNull(), F.lit("bad_path"))
-        .when(F.col("ticker").isNull(), F.lit("bad_path"))
+        F.when(F.col("ticker").isNull(), F.lit("bad_path"))
         .when(F.col("n_fields") != len(TICK_FIELDS), F.lit("field_count"))
         .when(~F.col("x.ok"), F.lit("bad_value"))
         .when(~valid_time(F.col("x.t")), F.lit("bad_time"))
