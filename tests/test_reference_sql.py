@@ -36,6 +36,8 @@ JOBS = {
     "market_breadth": market.market_breadth,
     "top_tickers_by_value": market.top_tickers_by_value,
     "paging_duplicates": history.paging_duplicates,
+    "daily_panel": market.daily_panel,
+    "vwap_schedule_backtest": market.vwap_schedule_backtest,
     "diff_snapshots": history.diff_snapshots,
 }
 # Streams equal their batch SQL; run on the smallest table set only.

@@ -19,7 +19,7 @@ from tickline.schema import TICK_COLUMNS
 TOP_K = 10
 
 
-def _order_key() -> F.Column:
+def order_key() -> F.Column:
     """A struct that sorts a ticker's trades of a session in trade order."""
     return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(trade_order())])
 
@@ -27,10 +27,10 @@ def _order_key() -> F.Column:
 def daily_ohlcv(trades: DataFrame) -> DataFrame:
     value = (F.col("p") * F.col("v")).cast("decimal(38,2)")
     return trades.groupBy("ticker", "session_date").agg(
-        F.min_by("p", _order_key()).alias("open"),
+        F.min_by("p", order_key()).alias("open"),
         F.max("p").alias("high"),
         F.min("p").alias("low"),
-        F.max_by("p", _order_key()).alias("close"),
+        F.max_by("p", order_key()).alias("close"),
         F.sum("v").cast("long").alias("volume"),
         F.sum(value).cast("decimal(38,2)").alias("value"),
         F.count(F.lit(1)).alias("n_trades"),
@@ -45,7 +45,7 @@ def daily_bar_revisions(trades: DataFrame) -> DataFrame:
     trade order and price gives the first (or last) price known by then.
     """
     value = (F.col("p") * F.col("v")).cast("decimal(38,2)")
-    placed = F.struct(_order_key().alias("place"), "p")
+    placed = F.struct(order_key().alias("place"), "p")
     fresh = trades.groupBy("ticker", "session_date", F.col("first_seen").alias("known_from")).agg(
         F.min(placed).alias("first"),
         F.max(placed).alias("last"),
@@ -80,10 +80,10 @@ def minute_bars(trades: DataFrame) -> DataFrame:
         .where(F.col("bar_start").isNotNull())
         .groupBy("ticker", "bar_start")
         .agg(
-            F.min_by("p", _order_key()).alias("open"),
+            F.min_by("p", order_key()).alias("open"),
             F.max("p").alias("high"),
             F.min("p").alias("low"),
-            F.max_by("p", _order_key()).alias("close"),
+            F.max_by("p", order_key()).alias("close"),
             F.sum("v").cast("long").alias("volume"),
             F.count(F.lit(1)).alias("n_trades"),
         )
@@ -137,7 +137,7 @@ def top_tickers_by_value(ohlcv: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def market_breadth(trades: DataFrame) -> DataFrame:
-    closing = trades.groupBy("ticker", "session_date").agg(F.max_by("cp", _order_key()).alias("close_cp"))
+    closing = trades.groupBy("ticker", "session_date").agg(F.max_by("cp", order_key()).alias("close_cp"))
     return closing.groupBy("session_date").agg(
         F.count_if(F.col("close_cp") > 0).alias("n_up"),
         F.count_if(F.col("close_cp") < 0).alias("n_down"),
@@ -145,14 +145,18 @@ def market_breadth(trades: DataFrame) -> DataFrame:
     )
 
 
+def quarter_hour(t: str = "t") -> F.Column:
+    """A time of day cut to 15 minutes, as HH:mm."""
+    minutes = F.substring(t, 1, 2).cast("int") * 60 + F.substring(t, 4, 2).cast("int")
+    floored = (minutes / 15).cast("int") * 15
+    return F.format_string("%02d:%02d", (floored / 60).cast("int"), floored % 60)
+
+
 def intraday_volume_profile(trades: DataFrame) -> DataFrame:
     """Volume and share of a ticker's total volume per 15-minute bucket."""
-    minutes = F.substring("t", 1, 2).cast("int") * 60 + F.substring("t", 4, 2).cast("int")
-    floored = (minutes / 15).cast("int") * 15
-    bucket = F.format_string("%02d:%02d", (floored / 60).cast("int"), floored % 60)
     per_bucket = (
         trades.where(F.col("t").rlike(r"^[0-9]{2}:[0-9]{2}"))
-        .withColumn("bucket", bucket)
+        .withColumn("bucket", quarter_hour())
         .groupBy("ticker", "bucket")
         .agg(F.sum("v").cast("long").alias("volume"), F.count_distinct("session_date").alias("n_sessions"))
     )
@@ -178,7 +182,7 @@ def with_trade_seq(trades: DataFrame) -> DataFrame:
     ticker's session is spread over many tasks."""
     block = F.substring("t", 1, 5)
     return ordered_scan(
-        trades, ["ticker", "session_date"], block, trade_order(), prev=["p"], row_number="seq", last_key=_order_key()
+        trades, ["ticker", "session_date"], block, trade_order(), prev=["p"], row_number="seq", last_key=order_key()
     )
 
 

@@ -25,15 +25,17 @@ def with_trading_days(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``session_date``, the last trading day of ``calendar`` (a column ``session_date``) up to the run's own day.
 
     So a run at a weekend or on a holiday belongs to the session before it; one
-    before the first trading day has none. Days are looked up once each, in a
-    table with a row per day.
+    before the first trading day has none. Every date is looked up in a table
+    with a row per calendar day, small enough to broadcast for any span of years.
     """
     dated = with_session_date(ticks).withColumnRenamed("session_date", "_day")
-    days = dated.select("_day").distinct().withColumn("_open", F.lit(None).cast("date"))
-    days = days.union(calendar.select("session_date", "session_date").distinct()).groupBy("_day").agg(F.max("_open").alias("_open"))
-    upto = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = days.select("_day", F.max("_open").over(upto).alias("session_date"))
-    return dated.join(sessions, "_day", "left").select(*ticks.columns, "session_date")
+    opened = calendar.select("session_date").where("session_date IS NOT NULL").distinct()
+    following = F.lead("session_date").over(Window.orderBy("session_date"))
+    closed_until = F.coalesce(F.date_sub(following, 1), F.col("session_date"))
+    days = opened.withColumn("_until", closed_until).select("session_date", F.explode(F.sequence("session_date", "_until")).alias("_day"))
+    last = opened.agg(F.max("session_date")).scalar()
+    dated = dated.withColumn("_day", F.when(F.col("_day").isNotNull(), F.least("_day", last)))
+    return dated.join(F.broadcast(days), "_day", "left").select(*ticks.columns, "session_date")
 
 
 def session_dates(ticks: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -53,8 +55,8 @@ def all_ticks(feed: DataFrame, archive: DataFrame) -> DataFrame:
 TRADE_VALUES = ["ticker", "t", "p", "v", "ba", "sa"]
 
 
-def with_trade_identity(ticks: DataFrame) -> DataFrame:
-    """Add ``session_date`` and ``occ``.
+def with_trade_identity(ticks: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Add ``session_date`` and ``occ``. With a ``calendar``, sessions are its trading days and earlier runs are left out.
 
     ``occ`` is 1 for a trade with a side. Auction rows (NULL ``a``) of one run
     and ticker that agree on t, p, v, ba and sa are numbered from the oldest
@@ -63,12 +65,12 @@ def with_trade_identity(ticks: DataFrame) -> DataFrame:
     position (a snapshot added twice) keeps one number, so repeats change
     nothing.
     """
-    dated = with_session_date(ticks)
+    dated = with_session_date(ticks) if calendar is None else with_trading_days(ticks, calendar).where("session_date IS NOT NULL")
     w = Window.partitionBy("snapshot_ts", *TRADE_VALUES, F.col("a").isNull()).orderBy(F.col("feed_pos").desc())
     return dated.withColumn("occ", F.when(F.col("a").isNotNull(), F.lit(1)).otherwise(F.dense_rank().over(w)))
 
 
-def consolidate(ticks: DataFrame) -> DataFrame:
+def consolidate(ticks: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Each trade once, with the first and last snapshot that held it.
 
     ``n_snapshots`` counts distinct runs; cp, rcp, hl and pcp come from the
@@ -76,7 +78,7 @@ def consolidate(ticks: DataFrame) -> DataFrame:
     result ignores snapshot order and repeats. One shuffle, by trade key;
     a trade's group is only as large as the number of snapshots showing it.
     """
-    ident = with_trade_identity(ticks.repartition(*TRADE_VALUES))
+    ident = with_trade_identity(ticks.repartition(*TRADE_VALUES), calendar)
     per_run = ident.groupBy(*TRADE_KEY, "snapshot_ts").agg(
         F.max_by(F.struct(*TRADE_ATTRS), -F.col("feed_pos")).alias("attrs"),
     )

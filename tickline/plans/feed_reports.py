@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickline.operators import feed, reports
+from tickline.operators import feed, reports, schema_drift
 from tickline.operators.trades import with_trade_identity
 from tickline.plans import loaders
-from tickline.sources.tables import fetch_log
+from tickline.sources.tables import fetch_log, late_fetch_log
 
 # Request URL of one page of a ticker's intraday feed.
 FEED_URL_TEMPLATE = "https://intraday.feed.example/v1/ticks/{ticker}/paging?page={page}&size=100&headIndex=-1"
@@ -83,3 +83,9 @@ def watchlist_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         loaders.manifest(spark, base_dir),
         loaders.every_trade(spark, base_dir),
     )
+
+
+def feed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and JSON types of all responses, late ones included, and since when they are seen."""
+    rows = fetch_log(spark, base_dir).unionByName(late_fetch_log(spark, base_dir))
+    return schema_drift.feed_schema_drift(rows)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.operators import analytics
+from tickline.operators import analytics, categories, panel
+from tickline.operators.trades import consolidate
 from tickline.plans import loaders
-from tickline.sources.tables import category_bodies
+from tickline.sources.tables import category_bodies, ref_prices
 from tickline.sources.watchlist import category_membership, latest_category_response
 
 # Local time of the default as-of view.
@@ -82,3 +83,29 @@ def category_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("volume").cast("long").alias("volume"),
         F.sum("value").cast("decimal(38,2)").alias("value"),
     )
+
+
+def category_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From when to when each ticker was listed in each category."""
+    return categories.category_history(category_bodies(spark, base_dir))
+
+
+def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each category's members moved against their reference prices, minute by minute."""
+    return categories.category_index(loaders.every_trade(spark, base_dir), category_history(spark, base_dir))
+
+
+def daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close and turnover of every ticker on every trading day, days without trades included.
+
+    Trading days are those with reference prices; runs at weekends and on
+    holidays belong to the session before.
+    """
+    calendar = ref_prices(spark, base_dir).select("session_date").distinct()
+    trades = consolidate(loaders.every_tick(spark, base_dir), calendar)
+    return panel.daily_panel(analytics.daily_ohlcv(trades), calendar)
+
+
+def vwap_schedule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price of an order spread by the ticker's past volume profile, beside the market's average price."""
+    return panel.schedule_backtest(loaders.every_trade(spark, base_dir))

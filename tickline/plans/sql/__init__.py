@@ -65,6 +65,8 @@ QUERIES = {
         "top_tickers", bars=with_views("daily_bars", trades=trade_history())
     ),
     "paging_duplicates": lambda: with_views("paging_duplicates", ticks=feed_ticks()),
+    "daily_panel": lambda: with_views("daily_panel", ticks=all_ticks()),
+    "vwap_schedule_backtest": lambda: with_views("schedule_backtest", trades=trade_history()),
     "diff_snapshots": lambda: with_views("snapshot_diffs", all_ticks=all_ticks()),
 }
 
