@@ -15,7 +15,10 @@ from tickline.operators.closing import session_audit
 from tickline.operators.closure import gap_closure
 from tickline.operators.compaction import superseded_snapshots
 from tickline.operators.trades import consolidate
-from tickline.plans.upkeep import compact_ticks, write_trade_changes
+from tickline.operators.expiry import attempts_of
+from tickline.operators.reports import fetch_error_counts, retry_outcomes, snapshot_manifest
+from tickline.plans.ingest import ingest_fetch_log
+from tickline.plans.upkeep import compact_ticks, expire_log, repair_ticks, write_trade_changes
 from tickline.schema import TICKS_SCHEMA, TRADE_KEY
 from tickline.sinks import closed_sessions, tick_store
 from tickline.streaming.fetch_stream import process_available
@@ -133,3 +136,50 @@ def test_stream_closes_gaps_of_other_runs_after_a_restart(spark, scratch):
     ticks = feed.feed_ticks(spark.read.parquet(*landings))
     found = as_set(GapClosures.read(spark, root))
     assert found == as_set(gap_closure(ticks)) and any(r[0] == third and r[-1] for r in found)
+
+
+def test_repair_puts_missed_trades_back_in_place(spark, scratch):
+    s1, s2, s3 = snapshots()
+    cut = dt.datetime(2024, 3, 4, 11, 0)  # shows only the newest trade of the first run
+    gone = dt.datetime(2024, 3, 4, 16, 0)  # misses a trade that no run shows
+    ticks = s1 + s2 + s3 + [(cut, *s1[0][1:]), row(gone, 0, 20200, 100, "BU", 900, 200, "14:30:00"), (gone, "AAA", 1, *s2[0][3:])]
+    store = f"{scratch}/ticks"
+    tick_store.write_ticks(spark.createDataFrame(ticks, TICKS_SCHEMA), store)
+    for _ in range(2):
+        found = repair_ticks(spark, store, f"{scratch}/repaired").orderBy("feed_pos").collect()
+        runs = {s: [r for r in found if r.snapshot_ts == s] for s in (S1, S2, S3, cut, gone)}
+        for run in runs.values():
+            assert [r.feed_pos for r in run] == list(range(len(run)))
+        assert [tuple(r)[3:-1] for r in runs[S3]] == [r[3:] for r in s2] and [r.filled for r in runs[S3]] == [False, True, False, False, False, False]
+        assert [tuple(r)[3:-1] for r in runs[cut]] == [r[3:] for r in s1] and [r.filled for r in runs[cut]] == [False] + [True] * 4
+        assert [tuple(r)[:-1] for r in runs[S1] + runs[S2]] == s1 + s2
+        assert [r.filled for r in runs[gone]] == [False, False] + [True] * 5
+    assert as_set(tick_store.read_ticks(spark, store)) == set(ticks)
+
+
+def test_expiry_keeps_only_bodies_that_hold_more_than_the_ticks(spark, scratch):
+    one, two, bad = tick(20000, 100, "BU", 100, 0, "10:00:00"), tick(20100, 100, None, 100, 0, "10:01:00"), {**tick(1, 1, "BU", 1, 1, "10:02:00"), "v": None}
+    texts = {
+        1: ("AAA", "probe", 200, body(2, [two, one])),
+        2: ("AAA", "page", 200, body(2, [two, one])),
+        3: ("BBB", "probe", 200, body(1, [one])),  # its page never came
+        4: ("CCC", "page", 200, body(1, [one, bad])),
+        5: ("DDD", "probe", 200, "<html>é"),
+        6: ("EEE", "probe", 500, body(1, [two])),
+        7: ("FFF", "probe", None, None),
+        8: ("GGG", "probe", 200, body(0, [])),
+    }
+    rows = [fetch_row(i, t, stage, 0, 1, status, text) for i, (t, stage, status, text) in texts.items()]
+    log = make_fetch_log(spark, rows + rows[:2])
+    store = ingest_fetch_log(log, scratch)["ticks"]
+    slim, totals = expire_log(log, store)
+    found = {r.fetch_id: r for r in slim.collect()}
+    assert len(found) == slim.count() == 8 and totals == {"n_attempts": 8, "n_errors": 3}
+    assert {i for i, r in found.items() if r.body is not None} == {3, 4, 5} and all(found[i].body == texts[i][3] for i in (3, 4, 5))
+    assert [(found[i].valid, found[i].total, found[i].n_elements) for i in (1, 4, 5, 6, 7, 8)] == [(True, 2, 2), (True, 1, 2), (False, None, None), (False, None, None), (False, None, None), (True, 0, 0)]
+    assert [found[i].body_bytes for i in (2, 5, 7)] == [len(texts[2][3]), 8, None]
+    again, _ = expire_log(slim, store)
+    assert as_set(again) == as_set(slim)
+    ticks = tick_store.read_ticks(spark, store)
+    for report in (fetch_error_counts, retry_outcomes, lambda requests: snapshot_manifest(requests, ticks)):
+        assert as_set(report(feed.requests(attempts_of(slim)))) == as_set(report(feed.requests(feed.attempt_log(log))))
