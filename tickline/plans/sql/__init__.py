@@ -36,6 +36,10 @@ def feed_trade_history() -> str:
     return with_views("trade_history", all_ticks=feed_ticks())
 
 
+def daily_bars() -> str:
+    return with_views("daily_bars", trades=trade_history())
+
+
 QUERIES = {
     "ingest_snapshot": feed_ticks,
     "read_snapshot_archive": lambda: load("archive_ticks"),
@@ -43,7 +47,7 @@ QUERIES = {
     "fetch_error_counts": lambda: load("fetch_error_counts"),
     "watchlist_from_text": lambda: load("clean_watchlist"),
     "consolidate_trades": trade_history,
-    "daily_ohlcv": lambda: with_views("daily_bars", trades=trade_history()),
+    "daily_ohlcv": daily_bars,
     "find_feed_gaps": lambda: with_views("feed_gaps", ticks=all_ticks()),
     "stream_gap_alerts": lambda: with_views("feed_gaps", ticks=feed_ticks()),
     "check_side_volumes": lambda: with_views("side_volume_check", ticks=feed_ticks()),
@@ -61,13 +65,24 @@ QUERIES = {
     "auction_summary": lambda: with_views("auction_summary", trades=trade_history()),
     "trade_size_histogram": lambda: with_views("trade_size_histogram", trades=trade_history()),
     "market_breadth": lambda: with_views("market_breadth", trades=trade_history()),
-    "top_tickers_by_value": lambda: with_views(
-        "top_tickers", bars=with_views("daily_bars", trades=trade_history())
-    ),
+    "top_tickers_by_value": lambda: with_views("top_tickers", bars=daily_bars()),
     "paging_duplicates": lambda: with_views("paging_duplicates", ticks=feed_ticks()),
     "daily_panel": lambda: with_views("daily_panel", ticks=all_ticks()),
     "vwap_schedule_backtest": lambda: with_views("schedule_backtest", trades=trade_history()),
     "diff_snapshots": lambda: with_views("snapshot_diffs", all_ticks=all_ticks()),
+    "assign_session_dates": lambda: with_views("session_dates", ticks=all_ticks()),
+    "reconcile_reference_prices": lambda: with_views("implied_reference_prices", ticks=all_ticks()),
+    "snapshot_inventory": lambda: with_views("snapshot_inventory", feed=feed_ticks(), archive=load("archive_ticks")),
+    "new_trades_per_run": lambda: with_views("trades_by_run", ticks=all_ticks(), trades=trade_history()),
+    "capture_latency": lambda: with_views("capture_latency", trades=feed_trade_history()),
+    "intraday_volume_profile": lambda: with_views("volume_profile", trades=trade_history()),
+    "rolling_volatility": lambda: with_views("volatility", bars=daily_bars()),
+    "trades_as_of": lambda: with_views("feed_as_of", ticks=all_ticks()),
+    "category_turnover": lambda: with_views("category_turnover", bars=daily_bars()),
+    "watchlist_coverage": lambda: with_views(
+        "watchlist_coverage", listed=load("clean_watchlist"), manifest=with_views("run_manifest", ticks=feed_ticks()), trades=trade_history()
+    ),
+    "consolidate_trades_feed_only": feed_trade_history,
 }
 
 
