@@ -37,6 +37,14 @@ def test_membership_periods(spark):
     assert found == {("A", "X", 1, 4, 2), ("A", "Y", 1, 2, 1), (None, "X", 1, 2, 1), ("A", "Z", 2, 4, 1), ("A", "Y", 4, None, 2), ("A", "x", 4, 5, 1)}
 
 
+def test_only_whole_json_objects_list_categories(spark):
+    good = '{"category": [{"name": "A", "ListStockCode": ["X"]}]}'
+    odd = [good.replace('"', "'"), good + " x", good + ',{"a": 1}', f"[{good}]", "null", "<html>", "", None, '{"category": 3}']  # damaged on purpose
+    rows = [(i, dt.datetime(2024, 3, 1, tzinfo=UTC), 200, b) for i, b in enumerate([good, f" {good}\n", *odd])]
+    bodies = spark.createDataFrame(rows, "response_id long, fetched_at timestamp, http_status int, body string")
+    assert {(r.response_id, r.ticker) for r in category_membership(bodies).collect()} == {(0, "X"), (1, "X")}
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 def test_periods_give_the_members_of_every_response(spark, data_dir, table_set):
     bodies = category_bodies(spark, os.path.join(data_dir, table_set))

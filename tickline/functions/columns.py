@@ -16,7 +16,7 @@ TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 # A page body: the ticker's trade count so far and up to one page of ticks.
 # A ``total`` that is a JSON string or has a fraction gives NULL.
-BODY_SCHEMA = "page ARRAY<STRUCT<total: BIGINT, data: ARRAY<STRING>>>, whole BOOLEAN"
+BODY_FIELDS = "total: BIGINT, data: ARRAY<STRING>"
 
 # Every tick field read as its JSON text, converted and checked afterwards.
 ELEMENT_SCHEMA = ", ".join(f"{name} STRING" for name in TICK_FIELDS)
@@ -27,8 +27,8 @@ _WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
 
 
-def body_struct(body: Column | str) -> Column:
-    """Parse a response body; ``page_of`` and ``is_valid_body`` read the result.
+def body_struct(body: Column | str, fields: str = BODY_FIELDS) -> Column:
+    """Parse a response body; ``page_of``, ``is_object`` and ``is_valid_body`` read the result.
 
     Bodies that are not JSON objects (HTML error pages, truncated text) give
     NULL fields. The body is parsed as the only element of a list that another
@@ -36,20 +36,22 @@ def body_struct(body: Column | str) -> Column:
     and ``whole`` is only reached, and true, behind it.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(F.concat(F.lit('{"page":['), body, F.lit('],"whole":true}')), BODY_SCHEMA, {"allowSingleQuotes": "false"})
+    return F.from_json(F.concat(F.lit('{"page":['), body, F.lit('],"whole":true}')), f"page ARRAY<STRUCT<{fields}>>, whole BOOLEAN", {"allowSingleQuotes": "false"})
 
 
 def page_of(parsed: Column) -> Column:
-    """The ``total`` and ``data`` of a parsed body."""
+    """The fields of a parsed body."""
     return F.get(parsed["page"], F.lit(0))
 
 
+def is_object(parsed: Column) -> Column:
+    """True when the body is one JSON object and nothing else."""
+    return F.coalesce(parsed["whole"] & (F.size(parsed["page"]) == 1) & page_of(parsed).isNotNull(), F.lit(False))
+
+
 def is_valid_body(parsed: Column) -> Column:
     """True when the body is a JSON object with an integer total and a data array."""
-    return F.coalesce(
-        parsed["whole"] & (F.size(parsed["page"]) == 1) & page_of(parsed)["total"].isNotNull() & page_of(parsed)["data"].isNotNull(),
-        F.lit(False),
-    )
+    return is_object(parsed) & page_of(parsed)["total"].isNotNull() & page_of(parsed)["data"].isNotNull()
 
 
 def tick_strings(element: Column) -> Column:

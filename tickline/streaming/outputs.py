@@ -10,6 +10,8 @@ row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -244,10 +246,18 @@ class MinuteBars(StreamOutput):
             return
         final = f"{root}/{self.path}_final"
         cut = F.lit(newest) - F.expr(STATE_HORIZON) - F.expr("INTERVAL 1 MINUTE")
-        ready = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(work).where(F.col("bar_start") <= cut)
+        # Only sessions of this micro-batch and those since the last cut can have newly final bars.
+        open_days = F.lit(True)
+        before = _read_clock(spark, clock, before_batch=batch_id)
+        if before is not None:
+            touched = [r[0] for r in pairs.select("session_date").distinct().collect()]
+            last_cut = F.lit(before) - F.expr(STATE_HORIZON) - F.expr("INTERVAL 1 MINUTE")
+            open_days = (F.col("session_date") >= F.to_date(last_cut)) | F.col("session_date").isin(touched)
+        bars = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(work)
+        ready = bars.where(open_days & (F.col("session_date") <= F.to_date(cut)) & (F.col("bar_start") <= cut))
         done = tick_store.stored_table(spark, final, BAR_SCHEMA + ", session_date DATE")
         if done is not None:
-            ready = ready.join(done, ["ticker", "bar_start"], "left_anti")
+            ready = ready.join(done.where(open_days), ["ticker", "bar_start"], "left_anti")
         # Cut lineage before appending to the table the anti-join read.
         ready = ready.checkpoint(eager=True)
         ready.write.mode("append").partitionBy("session_date").parquet(final)
@@ -265,17 +275,18 @@ class MinuteBars(StreamOutput):
 
 class FetchHealth(StreamOutput):
     """Attempts and errors per stage in 10-minute windows sliding by 5 minutes
-    of request start time. New distinct attempts are kept in an attempt table;
-    windows touched by them are recomputed from it."""
+    of request start time. Distinct attempts are kept in a table partitioned
+    by the day they started; the days of new ones are recomputed from it."""
 
     path = "fetch_health"
 
     def update(self, spark, root, batch_id, keys, runs):
         landed = read_landed(spark, root, runs).join(keys, RUN_KEY, "left_semi")
-        attempts = feed.attempt_log(landed).withColumn("snapshot", snapshot_name("snapshot_ts"))
-        # Keyed by (run, ticker): the affected keys' attempts are recomputed
-        # from everything landed for them, copies removed.
-        tick_store.write_partitioned(attempts, f"{root}/_attempts", ["snapshot", "ticker"])
+        attempts = feed.attempt_log(landed).withColumns({"snapshot": snapshot_name("snapshot_ts"), "started_on": F.to_date("started_at")})
+        # The affected keys' attempts are written anew from everything landed
+        # for them, copies removed. Attempts are never taken back, so each
+        # replaced partition holds all that it held before.
+        tick_store.write_partitioned(attempts, f"{root}/_attempts", ["started_on", "snapshot", "ticker"])
         all_attempts = spark.read.parquet(f"{root}/_attempts")
         days = [
             r[0]
@@ -284,7 +295,9 @@ class FetchHealth(StreamOutput):
             .distinct()
             .collect()
         ]
-        health = fetch_health(all_attempts.where(F.to_date("started_at").isin(days) | F.to_date(F.col("started_at") - F.expr("INTERVAL 10 MINUTES")).isin(days)))
+        # A day's last window reaches into the next day.
+        read_days = {d + dt.timedelta(days=n) for d in days for n in (0, 1)}
+        health = fetch_health(all_attempts.where(F.col("started_on").isin(sorted(read_days))))
         health = health.withColumn("window_date", F.to_date("window_start")).where(F.col("window_date").isin(days))
         health.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(
             f"{root}/{self.path}"
