@@ -143,14 +143,16 @@ def _links(max_bits: int):
 
 
 def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct fingerprints at most ``max_bits`` (up to three) apart.
+    """Links ``a``, ``b`` that connect all distinct fingerprints ``_fp`` at most ``max_bits`` (up to three) apart.
 
     Not every close pair is listed, but any two are joined by a chain of links.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find fingerprints that differ in at most three bits")
     ship_package(prints.sparkSession)
-    keyed = prints.mapInArrow(_with_keys, "key long, fp long, filed boolean")
+    # Each fingerprint gives over a hundred rows, so a few small partitions would make a few long tasks.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_fp")
+    keyed = spread.mapInArrow(_with_keys, "key long, fp long, filed boolean")
     # Keys with many filed fingerprints are split; those that look there visit each part.
     crowded = keyed.filter("filed").groupBy("key").count().filter(F.col("count") > FILED_AT_ONCE)
     crowded = crowded.select("key", F.ceil(F.col("count") / FILED_AT_ONCE).cast("int").alias("parts"))
