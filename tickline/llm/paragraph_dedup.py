@@ -243,7 +243,7 @@ def shared_passages(texts: DataFrame) -> DataFrame:
 
     Takes ``key`` and text. A place is listed with the first text that has the
     same words; one stretch of that text, and all that repeats parts of it,
-    are a group.
+    are a group. ``keep`` is true for that stretch alone.
     """
     kind = texts.schema["key"].dataType.simpleString()
     anchors = texts.mapInArrow(_pieces(False), "anchor long").groupBy("anchor").count().filter("count > 1")
@@ -259,7 +259,7 @@ def shared_passages(texts: DataFrame) -> DataFrame:
     origins = joined.filter("key = source and shift = 0").select("source", F.col("first").alias("low"), (F.col("first") + F.col("runs")).alias("high"))
     at = F.col("first") - F.col("shift")
     found = joined.join(origins, "source").filter((at >= F.col("low")) & (at < F.col("high")))
-    return found.select("key", "first", (F.col("runs") + RUN_WORDS - 1).alias("n_words"), F.xxhash64("source", "low").alias("group_id"), F.col("source").alias("group_first"))
+    return found.select("key", "first", (F.col("runs") + RUN_WORDS - 1).alias("n_words"), F.xxhash64("source", "low").alias("group_id"), F.col("source").alias("group_first"), F.expr("key = source and shift = 0").alias("keep"))
 
 
 def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, similarity: float = 0.8) -> DataFrame:
@@ -267,8 +267,8 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Returns for each place its key, ``first_word`` and ``n_words``,
     ``group_id``, ``group_first`` (the smallest key of the group) and
-    ``keep``, true for that key's places; the others can be removed. Places
-    may overlap. Paragraphs under ``least_words`` words may have near
+    ``keep``, true for the group's first place; the others, also those in the
+    same text, can be removed. Places may overlap. Paragraphs under ``least_words`` words may have near
     copies, and equal runs under ``RUN_WORDS`` words may repeat; null, empty and unique texts give no rows,
     and what only repeats within one key's texts stays.
     """
@@ -281,7 +281,7 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     places = texts.mapInArrow(_describe(False, max(least_words, SHINGLE)), fields).checkpoint()
 
     # Copies meet first; only one of each paragraph goes into the bands.
-    classes = places.groupBy("digest").agg(F.min("key").alias("least"), F.max("key").alias("last"))
+    classes = places.groupBy("digest").agg(F.min(F.struct("key", "first")).alias("place"), F.max("key").alias("last"))
     lines = places.groupBy("digest").agg(F.min("key").alias("least"), F.min("data").alias("data"))
     banded = lines.select("digest", "data").mapInArrow(_band_keys, "band long, digest long")
     met = banded.withColumn("n", F.count("*").over(Window.partitionBy("band"))).filter("n > 1").checkpoint()
@@ -297,7 +297,9 @@ def repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text"
     groups = connected_components(rows.mapInArrow(_compare(similarity), "a long, b long"))
 
     joined = classes.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("group_id", F.coalesce("component", "digest"))
-    shared = joined.groupBy("group_id").agg(F.min("least").alias("group_first"), F.max("last").alias("last")).filter("group_first <> last")
+    shared = joined.groupBy("group_id").agg(F.min("place").alias("place"), F.max("last").alias("last")).filter("place.key <> last")
     repeated = joined.select("digest", "group_id").join(shared.drop("last"), "group_id")
-    found = places.join(repeated, "digest").select("key", "first", "n_words", "group_id", "group_first").union(shared_passages(texts))
-    return found.select(F.col("key").alias(key), F.col("first").alias("first_word"), "n_words", "group_id", "group_first", (F.col("key") == F.col("group_first")).alias("keep"))
+    kept = F.struct("key", "first") == F.col("place")
+    lines = places.join(repeated, "digest").select("key", "first", "n_words", "group_id", F.col("place.key").alias("group_first"), kept.alias("keep"))
+    found = lines.union(shared_passages(texts))
+    return found.select(F.col("key").alias(key), F.col("first").alias("first_word"), "n_words", "group_id", "group_first", "keep")
