@@ -36,6 +36,8 @@ ANCHOR_WORDS = 8
 BANDS, BAND_ROWS = 6, 3
 #: Paragraphs under one band that are compared in one task; fuller bands are split.
 COMPARED_AT_ONCE = 2048
+#: Pieces under one anchor that one task holds; those of fuller anchors meet by single runs.
+HELD_AT_ONCE = 4096
 
 _draw = np.random.default_rng(7)
 _FACTORS = _draw.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -238,7 +240,27 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _shared_runs(pa.Table.from_batches(held))
 
 
-def shared_passages(texts: DataFrame) -> DataFrame:
+def _single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of the pieces by itself, with its place."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 4096):
+            part = batch.slice(start, 4096)
+            data = part.column(3).to_pylist()
+            sizes = np.array([len(d) // 8 for d in data])
+            piece = np.repeat(np.arange(len(data)), sizes)
+            place = part.column(2).to_numpy()[piece] + np.arange(len(piece)) - (np.cumsum(sizes) - sizes)[piece]
+            columns = [pa.array(np.frombuffer(b"".join(data), np.int64)), part.column(1).take(pa.array(piece)), pa.array(place, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["run", "key", "first"])
+
+
+def _shared_singly(pieces: DataFrame, kind: str) -> DataFrame:
+    """The same rows as ``_match`` gives, found by aggregation, so no task holds a common run's places."""
+    runs = pieces.mapInArrow(_single_runs, f"run long, key {kind}, first int")
+    sources = runs.groupBy("run").agg(F.min(F.struct("key", "first")).alias("of"), F.max("key").alias("last")).filter("of.key <> last")
+    return runs.join(sources, "run").select("key", "first", F.lit(1).alias("runs"), F.col("of.key").alias("source"), F.col("of.first").alias("source_first"))
+
+
+def shared_passages(texts: DataFrame, held_at_once: int = HELD_AT_ONCE) -> DataFrame:
     """Every run of ``RUN_WORDS`` words or more that texts with different keys share, up to its exact ends.
 
     Takes ``key`` and text. A place is listed with the first text that has the
@@ -246,10 +268,12 @@ def shared_passages(texts: DataFrame) -> DataFrame:
     are a group. ``keep`` is true for that stretch alone.
     """
     kind = texts.schema["key"].dataType.simpleString()
-    anchors = texts.mapInArrow(_pieces(False), "anchor long").groupBy("anchor").count().filter("count > 1")
-    pieces = only(texts.mapInArrow(_pieces(True), f"anchor long, key {kind}, first int, data binary"), anchors, "anchor")
-    rows = pieces.repartition("anchor").sortWithinPartitions("anchor", "key", "first")
+    anchors = texts.mapInArrow(_pieces(False), "anchor long").groupBy("anchor").count().filter("count > 1").checkpoint()
+    pieces = texts.mapInArrow(_pieces(True), f"anchor long, key {kind}, first int, data binary")
+    crowded = F.col("count") > held_at_once
+    rows = only(pieces, anchors.filter(~crowded), "anchor").repartition("anchor").sortWithinPartitions("anchor", "key", "first")
     runs = rows.mapInArrow(_match, f"key {kind}, first int, runs int, source {kind}, source_first int")
+    runs = runs.union(_shared_singly(only(pieces, anchors.filter(crowded), "anchor"), kind))
     # Stretches that go on in the next piece become one.
     line = Window.partitionBy("key", "source", "shift").orderBy("first")
     before = F.lag(F.col("first") + F.col("runs")).over(line)
