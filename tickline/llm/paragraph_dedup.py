@@ -255,7 +255,7 @@ def _single_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared_singly(pieces: DataFrame, kind: str) -> DataFrame:
     """The same rows as ``_match`` gives, found by aggregation, so no task holds a common run's places."""
-    runs = pieces.mapInArrow(_single_runs, f"run long, key {kind}, first int")
+    runs = pieces.mapInArrow(_single_runs, f"run long, key {kind}, first int").checkpoint()  # read twice, made from all texts
     sources = runs.groupBy("run").agg(F.min(F.struct("key", "first")).alias("of"), F.max("key").alias("last")).filter("of.key <> last")
     return runs.join(sources, "run").select("key", "first", F.lit(1).alias("runs"), F.col("of.key").alias("source"), F.col("of.first").alias("source_first"))
 
