@@ -5,7 +5,8 @@ from tickline.functions.columns import (
     TIME_PATTERN,
     body_struct,
     clean_code,
-    conform_tick_strings,
+    computed_once,
+    conform_ticks,
     csv_decimal,
     event_ts,
     exact_decimal,
@@ -21,7 +22,8 @@ __all__ = [
     "TIME_PATTERN",
     "body_struct",
     "clean_code",
-    "conform_tick_strings",
+    "computed_once",
+    "conform_ticks",
     "csv_decimal",
     "event_ts",
     "exact_decimal",

@@ -7,7 +7,7 @@ every executor, so a busy ticker or session never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.schema import TRADE_KEY
@@ -46,11 +46,10 @@ def heavy_tickers(trades: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Tickers with at least ``share`` of a session's trades.
 
     Counts per (session, ticker) are partial aggregates, small enough to be
-    exact; the session totals come from the same counts.
+    exact. A session's total is a window over them: one row per ticker.
     """
     counts = trades.groupBy("session_date", "ticker").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("session_date").agg(F.sum("n").alias("total"))
-    joined = counts.join(totals, "session_date")
-    return joined.where(F.col("n") >= F.lit(share) * F.col("total")).select(
+    summed = counts.where("session_date IS NOT NULL").withColumn("total", F.sum("n").over(Window.partitionBy("session_date")))
+    return summed.where(F.col("n") >= F.lit(share) * F.col("total")).select(
         "session_date", "ticker", F.col("n").cast("double").alias("est_trades")
     )

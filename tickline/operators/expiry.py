@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import body_struct, conform_tick_strings, is_valid_body, page_of, tick_strings
+from tickline.functions.columns import body_struct, conform_ticks, is_valid_body, page_of, tick_strings
 from tickline.operators.feed import attempt_log
 from tickline.schema import FETCH_LOG_COLUMNS, RUN_KEY, TICK_FIELDS
 
@@ -36,8 +36,7 @@ def slim_log(log: DataFrame, ticks: DataFrame) -> DataFrame:
     rows = once.withColumn("j", parsed).withColumns(facts)
 
     elements = rows.where("valid AND body IS NOT NULL").select("fetch_id", *RUN_KEY, F.explode(F.transform(page_of(F.col("j"))["data"], tick_strings)).alias("fields"))
-    typed = elements.select("fetch_id", *RUN_KEY, conform_tick_strings(F.col("fields"), ("true", "false")).alias("x"))
-    typed = typed.select("fetch_id", *RUN_KEY, "x.*")
+    typed = conform_ticks(elements, F.col("fields"), ("true", "false")).drop("fields")
     stored = ticks.select(*RUN_KEY, *TICK_FIELDS).distinct()
     same = [typed[c].eqNullSafe(stored[c]) if c == "a" else typed[c] == stored[c] for c in [*RUN_KEY, *TICK_FIELDS]]
     missing = typed.where("ok").join(stored, same, "left_anti").select("fetch_id").union(typed.where("NOT ok").select("fetch_id")).distinct()

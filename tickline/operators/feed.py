@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import body_struct, conform_tick_strings, is_valid_body, page_of, tick_strings
-from tickline.schema import PAGE_SIZE, TICK_COLUMNS, TICK_FIELDS
+from tickline.functions.columns import body_struct, conform_ticks, is_valid_body, page_of, tick_strings
+from tickline.schema import PAGE_SIZE, TICK_COLUMNS
 
 REQUEST_KEY = ["snapshot_ts", "ticker", "stage", "page"]
 PAGE_KEY = ["snapshot_ts", "ticker", "page"]
@@ -168,10 +168,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
 def conform_elements(elements: DataFrame) -> DataFrame:
     """Type each element; ``ok`` is false for an element that cannot be a tick."""
-    typed = conform_tick_strings(F.col("fields"), ("true", "false"))
-    return elements.select("*", typed.alias("x")).select(
-        *[c for c in elements.columns if c != "fields"], *[F.col(f"x.{c}").alias(c) for c in TICK_FIELDS], F.col("x.ok").alias("ok")
-    )
+    return conform_ticks(elements, F.col("fields"), ("true", "false")).drop("fields")
 
 
 def feed_elements(fetch_log: DataFrame) -> DataFrame:
