@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tickline.operators.approx import heavy_tickers
+from tickline.plans.loaders import over_kept
 from tickline.sources.archive import archive_ticks
 
 
@@ -20,3 +21,16 @@ def test_heavy_tickers_read_the_trades_once(spark):
     heavy = heavy_tickers(trades, share=0.5)
     assert [tuple(r)[1:] for r in heavy.collect()] == [("AAA", 9.0)]
     assert optimized_plan(heavy).count("Range (") == 1
+
+
+def test_kept_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(n):
+        computed.add(1)
+        return (n,)
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(10), 2).map(count), "n INT")
+    totals = over_kept(rows, lambda kept: kept.crossJoin(kept.groupBy().sum("n")))
+    assert {r[1] for r in totals.collect()} == {45}
+    assert computed.value == 10

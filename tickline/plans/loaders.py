@@ -3,16 +3,34 @@ ticks, trades and reports. Each returns a lazy DataFrame."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickline.operators.feed import attempt_log, feed_ticks, requests
 from tickline.operators.reports import snapshot_manifest
 from tickline.operators.trades import all_ticks, consolidate, with_trade_identity
+from tickline.session import ensure_checkpoint_dir
 from tickline.sources.archive import archive_ticks
 from tickline.sources.tables import archive_lines, fetch_log, watchlist_lines
 from tickline.sources.watchlist import watchlist_from_text
 
 
+def over_kept(rows: DataFrame, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of a job that reads ``rows`` several times.
+
+    They are computed once and kept (memory, then disk) until the result is
+    checkpointed, so bodies and lines are not parsed again for each read.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return job(kept).checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def ingested_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticks of the crawl runs in the fetch log."""
     return feed_ticks(fetch_log(spark, base_dir))

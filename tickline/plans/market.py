@@ -58,7 +58,7 @@ def trade_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.price_streaks(loaders.every_trade(spark, base_dir))
+    return loaders.over_kept(loaders.every_trade(spark, base_dir), analytics.price_streaks)
 
 
 def rolling_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
