@@ -92,7 +92,8 @@ def category_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each category's members moved against their reference prices, minute by minute."""
-    return categories.category_index(loaders.every_trade(spark, base_dir), category_history(spark, base_dir))
+    history = category_history(spark, base_dir)
+    return loaders.over_kept(loaders.every_trade(spark, base_dir), lambda trades: categories.category_index(trades, history))
 
 
 def daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
