@@ -109,4 +109,4 @@ def daily_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vwap_schedule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The price of an order spread by the ticker's past volume profile, beside the market's average price."""
-    return panel.schedule_backtest(loaders.every_trade(spark, base_dir))
+    return loaders.over_kept(loaders.every_trade(spark, base_dir), panel.schedule_backtest)
