@@ -65,7 +65,7 @@ def find_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def diff_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checks.diff_snapshots(loaders.every_tick(spark, base_dir))
+    return loaders.over_kept(loaders.every_tick(spark, base_dir), checks.diff_snapshots)
 
 
 def paging_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
