@@ -3,15 +3,13 @@ columns, gaps, snapshot differences and consolidation."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import checks, closure, reports
-from tickline.operators.trades import session_dates
+from tickline.operators.trades import consolidate, session_dates, with_trade_identity
 from tickline.plans import loaders
 from tickline.sources.archive import parse_archive_lines
-from tickline.session import ensure_checkpoint_dir
 from tickline.sources.tables import archive_lines, ref_prices
 
 
@@ -83,8 +81,9 @@ def snapshot_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_trades_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    ident = loaders.identified_ticks(spark, base_dir)
-    return reports.new_trades_per_run(ident, consolidate_trades(spark, base_dir))
+    return loaders.over_kept(
+        loaders.every_tick(spark, base_dir), lambda ticks: reports.new_trades_per_run(with_trade_identity(ticks), consolidate(ticks))
+    )
 
 
 def capture_latency(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,12 +91,5 @@ def capture_latency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gap_closure(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each feed gap: do trades seen in other snapshots account for it?
-    The ticks feed several branches, so they are kept (memory, then disk)
-    for the job and the result is checkpointed."""
-    ensure_checkpoint_dir(spark)
-    ticks = loaders.every_tick(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return closure.gap_closure(ticks).checkpoint(eager=True)
-    finally:
-        ticks.unpersist()
+    """For each feed gap: do trades seen in other snapshots account for it?"""
+    return loaders.over_kept(loaders.every_tick(spark, base_dir), closure.gap_closure)
