@@ -100,3 +100,11 @@ def test_a_run_that_grows_after_its_merge_loses_no_trade(spark, scratch):
         history_table.merge_runs(spark.createDataFrame(part, TICKS_SCHEMA), path)
     expected = consolidate(spark.createDataFrame(grown + other, TICKS_SCHEMA)).select(*history_table.OUTPUT_COLUMNS)
     assert {tuple(r) for r in history_table.read_history(spark, path).collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_small_partitions_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(64).selectExpr("id", "id AS part")
+    tick_store.write_partitioned(rows, f"{tmp_path}/table", ["part"])
+    files = [f.name for f in (tmp_path / "table").rglob("part-*.parquet")]
+    assert len(files) == 64
+    assert len({name.split("-")[1] for name in files}) > 1
