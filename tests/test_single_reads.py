@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tickline.operators import closure
 from tickline.operators.approx import heavy_tickers
 from tickline.plans.loaders import over_kept
 from tickline.sources.archive import archive_ticks
@@ -34,3 +35,16 @@ def test_kept_rows_are_computed_once(spark):
     totals = over_kept(rows, lambda kept: kept.crossJoin(kept.groupBy().sum("n")))
     assert {r[1] for r in totals.collect()} == {45}
     assert computed.value == 10
+
+
+def test_gaps_and_their_trades_are_computed_once(spark):
+    ticks = spark.range(3).selectExpr(
+        "TIMESTAMP_NTZ'2024-03-04 15:00:00' AS snapshot_ts", "'AAA' AS ticker", "id AS feed_pos", "CAST(20000 AS DECIMAL(18,2)) AS p",
+        "100L AS v", "CAST(0 AS DECIMAL(18,2)) AS cp", "CAST(0 AS DECIMAL(18,2)) AS rcp", "'BU' AS a", "CAST(900 - 300 * id AS DECIMAL(18,2)) AS ba",
+        "CAST(0 AS DECIMAL(18,2)) AS sa", "false AS hl", "CAST(0 AS DECIMAL(18,2)) AS pcp", "CONCAT('10:00:0', 9 - id) AS t",
+    )
+    closed = closure.gap_closure(ticks)
+    assert closed.count() == 2
+    assert optimized_plan(closed).count("Range (") == 0
+    # The repaired table numbers the stored ticks in blocks, which takes two reads.
+    assert optimized_plan(closure.repair_snapshots(ticks)).count("Range (") == 2
