@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from tickline.operators import closure
+import json
+
+from pyspark.sql import functions as F
+
+from conftest import body, fetch_row, make_fetch_log, tick
+from tickline.functions.columns import body_struct, page_of, tick_strings, with_tick_strings
+from tickline.operators import closure, feed
 from tickline.operators.approx import heavy_tickers
 from tickline.plans.loaders import over_kept
 from tickline.sources.archive import archive_ticks
@@ -48,3 +54,23 @@ def test_gaps_and_their_trades_are_computed_once(spark):
     assert optimized_plan(closed).count("Range (") == 0
     # The repaired table numbers the stored ticks in blocks, which takes two reads.
     assert optimized_plan(closure.repair_snapshots(ticks)).count("Range (") == 2
+
+
+def test_known_attempts_save_a_second_parse_of_the_pages(spark):
+    good = [tick(20100, 100, "BU", 100, 0, "10:05:00")]
+    log = make_fetch_log(spark, [fetch_row(1, "AAA", "page", 0, 1, 200, "<html/>"), fetch_row(2, "AAA", "page", 0, 2, 200, body(1, good)), fetch_row(2, "AAA", "page", 0, 2, 200, body(1, good))])
+    attempts = feed.attempt_log(log).localCheckpoint()
+    elements = feed.page_elements(log, attempts)
+    assert [(r.fetch_id, r.feed_pos) for r in elements.collect()] == [(2, 0)]
+    assert [r.fetch_id for r in feed.bad_pages(log, feed.conform_elements(elements), attempts).collect()] == [1]
+
+
+def test_whole_pages_read_like_single_elements(spark):
+    side, auction = tick(20100, 100, "BU", 100, 0, "10:05:00"), tick(20100, 100, None, 0, 0, "09:15:00")
+    missing = {name: value for name, value in side.items() if name != "a"}
+    quoted = side | {"v": "100", "p": " 20,100.50", "hl": "true"}
+    pages = [[side, side], [side, auction], [missing, side], [side, 7, None, "x", [side]], [quoted], [], [side | {"v": 1.5, "extra": {"a": 1}}]]
+    rows = spark.createDataFrame([(i, json.dumps({"total": 1, "data": page})) for i, page in enumerate(pages)], "id INT, body STRING")
+    single = F.transform(page_of(body_struct("body"))["data"], tick_strings)
+    for row in with_tick_strings(rows).select("ticks", single.alias("single")).collect():
+        assert row.ticks == row.single

@@ -6,9 +6,10 @@ The fetch log has one row per HTTP attempt. For each crawl run
 ticks, newest first; ``feed_pos`` numbers the ticks of one run and ticker
 across pages, in page order and then array order.
 
-Plan shape: the page bodies are shuffled once, by (run, ticker, page), to
-pick the attempt. Page offsets come from a one-row-per-page table (a
-hundredth of the ticks), so no window ever spans a whole ticker.
+Plan shape: the attempt log, one narrow row per attempt, tells which attempt
+each page uses and how many ticks come before it. The page bodies are then
+shuffled once, by (run, ticker, page), and only those used are parsed into
+ticks, so no window ever spans a whole ticker's ticks.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import body_struct, conform_ticks, is_valid_body, page_of, tick_strings
-from tickline.schema import PAGE_SIZE, TICK_COLUMNS
+from tickline.functions.columns import body_struct, conform_ticks, is_valid_body, page_of, with_tick_strings
+from tickline.schema import PAGE_SIZE, RUN_KEY, TICK_COLUMNS
 
 REQUEST_KEY = ["snapshot_ts", "ticker", "stage", "page"]
 PAGE_KEY = ["snapshot_ts", "ticker", "page"]
@@ -117,52 +118,37 @@ def plan_pages(totals: DataFrame, url_template: str) -> DataFrame:
     )
 
 
-def chosen_pages(fetch_log: DataFrame) -> DataFrame:
-    """The page body used for each (run, ticker, page): the valid status-200
+def chosen_attempts(attempts: DataFrame) -> DataFrame:
+    """The attempt used for each (run, ticker, page): the valid status-200
     attempt of stage ``page`` with the lowest attempt number.
 
-    The raw rows are hash-partitioned by page before the body is parsed, so
-    each body is parsed exactly once, in parallel after the shuffle, and the
-    choice of attempt (a window on the same key) needs no second shuffle.
-    Choosing by (valid first, attempt) inside the window keeps the parse
-    below it; a filter on validity would be pushed down and parse twice.
+    ``offset`` is the number of elements on earlier pages of the same run and
+    ticker. Only narrow rows of the attempt log are needed for both.
     """
-    raw = fetch_log.where(
-        (F.col("stage") == "page")
-        & (F.col("http_status") == 200)
-        & F.col("snapshot_ts").isNotNull()
-        & F.col("ticker").isNotNull()
-        & F.col("page").isNotNull()
-    ).select("fetch_id", *PAGE_KEY, "attempt", "body")
-    partitions = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parsed = raw.repartition(partitions, *PAGE_KEY).select(
-        "fetch_id", *PAGE_KEY, "attempt", body_struct("body").alias("j")
-    )
-    parsed = parsed.withColumn("_valid", is_valid_body(F.col("j")))
-    w = Window.partitionBy(*PAGE_KEY).orderBy(F.col("_valid").desc(), "attempt", "fetch_id")
-    ranked = parsed.withColumn("_rn", F.row_number().over(w))
-    return ranked.where((F.col("_rn") == 1) & F.col("_valid")).select(
-        "fetch_id", *PAGE_KEY, "attempt", page_of(F.col("j"))["total"].alias("total"), page_of(F.col("j"))["data"].alias("data")
-    )
+    known = F.col("snapshot_ts").isNotNull() & F.col("ticker").isNotNull() & F.col("page").isNotNull()
+    used = attempts.where((F.col("stage") == "page") & F.col("ok") & known)
+    first = used.groupBy(*PAGE_KEY).agg(F.min(F.struct("attempt", "fetch_id", "n_data")).alias("first"))
+    w = Window.partitionBy(*RUN_KEY).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    return first.select(*PAGE_KEY, "first.attempt", "first.fetch_id", F.coalesce(F.sum("first.n_data").over(w), F.lit(0)).alias("offset"))
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of the chosen pages, with its ``feed_pos`` and its
+def page_elements(fetch_log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per element of the pages used, with its ``feed_pos`` and its
     fields parsed as text (``fields``).
 
     ``feed_pos`` = number of elements on earlier pages of the same run and
-    ticker + index in the page. Offsets are computed on one row per page.
-    Elements are parsed inside the array before it is exploded, so each is
-    parsed once.
+    ticker + index in the page. The raw rows are hash-partitioned by page
+    before their bodies are parsed, so a few large files still give many tasks.
     """
-    sizes = pages.select(*PAGE_KEY, F.size("data").alias("n"))
-    w = Window.partitionBy("snapshot_ts", "ticker").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*PAGE_KEY, F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    joined = pages.join(offsets, PAGE_KEY)
-    parsed = F.transform("data", tick_strings)
-    exploded = joined.select(
-        "fetch_id", *PAGE_KEY, "attempt", "offset", F.posexplode(parsed).alias("element", "fields")
-    )
+    raw = fetch_log.where((F.col("stage") == "page") & (F.col("http_status") == 200)).select("fetch_id", *PAGE_KEY, "attempt", "body")
+    partitions = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = chosen_attempts(attempts).withColumnsRenamed({"attempt": "_attempt", "fetch_id": "_fetch_id"})
+    pages = raw.repartition(partitions, *PAGE_KEY).join(chosen, PAGE_KEY)
+    pages = pages.where(F.col("attempt").eqNullSafe(F.col("_attempt")) & F.col("fetch_id").eqNullSafe(F.col("_fetch_id")))
+    # A response that landed twice counts once.
+    copies = Window.partitionBy(*PAGE_KEY).orderBy("attempt")
+    once = pages.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    exploded = with_tick_strings(once).select("fetch_id", *PAGE_KEY, "attempt", "offset", F.posexplode("ticks").alias("element", "fields"))
     return exploded.withColumn("feed_pos", (F.col("offset") + F.col("element")).cast("long")).drop("offset")
 
 
@@ -171,9 +157,14 @@ def conform_elements(elements: DataFrame) -> DataFrame:
     return conform_ticks(elements, F.col("fields"), ("true", "false")).drop("fields")
 
 
-def feed_elements(fetch_log: DataFrame) -> DataFrame:
-    """Typed elements of the chosen pages, good and bad, with ``ok``."""
-    return conform_elements(page_elements(chosen_pages(fetch_log)))
+def feed_elements(fetch_log: DataFrame, attempts: DataFrame | None = None) -> DataFrame:
+    """Typed elements of the pages used, good and bad, with ``ok``.
+
+    ``attempts`` is the log's attempt log, if the caller has it already.
+    """
+    if attempts is None:
+        attempts = attempt_log(fetch_log.where((F.col("stage") == "page") & (F.col("http_status") == 200)))
+    return conform_elements(page_elements(fetch_log, attempts))
 
 
 def feed_ticks(fetch_log: DataFrame) -> DataFrame:
@@ -181,18 +172,17 @@ def feed_ticks(fetch_log: DataFrame) -> DataFrame:
     return feed_elements(fetch_log).where(F.col("ok")).select(*TICK_COLUMNS)
 
 
-def bad_pages(fetch_log: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+def bad_pages(fetch_log: DataFrame, elements: DataFrame | None = None, attempts: DataFrame | None = None) -> DataFrame:
     """Every response and element that cannot become a typed tick, with a reason.
 
     ``invalid_body``: a status-200 attempt whose body is not a JSON object
     with an integer total and a data array (``element`` NULL).
     ``bad_tick``: an element of a chosen page that fails conversion.
     """
+    if attempts is None:
+        attempts = attempt_log(fetch_log.where(F.col("http_status") == 200))
     invalid = (
-        fetch_log.where(F.col("http_status") == 200)
-        .select("fetch_id", "snapshot_ts", "ticker", "stage", "page", "attempt", body_struct("body").alias("j"))
-        .where(~is_valid_body(F.col("j")))
-        .drop("j")
+        attempts.where((F.col("http_status") == 200) & ~F.col("valid"))
         .dropDuplicates(["fetch_id"])
         .select(
             "fetch_id", "snapshot_ts", "ticker", "stage", "page", "attempt",

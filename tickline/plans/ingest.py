@@ -31,24 +31,24 @@ def ingest_fetch_log(fetch: DataFrame, target: str, expected: DataFrame | None =
 
     All three are partitioned by run and ticker and written with dynamic
     overwrite, so re-ingesting replaces exactly the (run, ticker) partitions
-    present in ``fetch``. The parsed elements are computed once and reused
-    for ticks and rejects.
+    present in ``fetch``. The attempt log and the parsed elements are computed
+    once and serve all three tables.
     """
-    spark = fetch.sparkSession
-    elements = feed.feed_elements(fetch).persist()
+    attempts = feed.attempt_log(fetch).persist()
+    elements = feed.feed_elements(fetch, attempts).persist()
     ticks = elements.where(F.col("ok")).select(*tick_store.TICK_COLUMNS)
     paths = {name: f"{target}/{name}" for name in ("ticks", "quarantine", "manifest")}
-    keys = fetch.select(*RUN_KEY).distinct()
+    keys = attempts.select(*RUN_KEY).distinct()
     tick_store.write_ticks(ticks, paths["ticks"], keys)
-    tick_store.write_by_key(feed.bad_pages(fetch, elements), keys, paths["quarantine"])
-    stored = tick_store.read_ticks(spark, paths["ticks"]).join(keys, RUN_KEY, "left_semi")
-    manifest = reports.snapshot_manifest(feed.requests(feed.attempt_log(fetch)), stored)
+    tick_store.write_by_key(feed.bad_pages(fetch, elements, attempts), keys, paths["quarantine"])
+    manifest = reports.snapshot_manifest(feed.requests(attempts), ticks)
     if expected is not None:
         absent = expected.select(*RUN_KEY).distinct().join(keys, RUN_KEY, "left_anti")
         manifest = manifest.unionByName(reports.failed_runs(absent))
         keys = keys.union(absent)
     tick_store.write_by_key(manifest, keys, paths["manifest"])
     elements.unpersist()
+    attempts.unpersist()
     return paths
 
 
