@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.operators.trades import consolidate
 from tickline.schema import TICKS_SCHEMA
@@ -108,3 +109,19 @@ def test_small_partitions_are_written_by_several_tasks(spark, tmp_path):
     files = [f.name for f in (tmp_path / "table").rglob("part-*.parquet")]
     assert len(files) == 64
     assert len({name.split("-")[1] for name in files}) > 1
+
+
+def test_keyed_tables_replace_keys_without_a_folder_for_each(spark, scratch):
+    schema = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("day", T.IntegerType()), T.StructField("n", T.IntegerType())])
+    path, key = f"{scratch}/keyed", ["ticker", "day"]
+
+    def store(rows, keys):
+        tick_store.write_by_key(spark.createDataFrame(rows, schema), spark.createDataFrame(keys, "ticker STRING, day INT"), path, key)
+        return sorted(tuple(r) for r in tick_store.read_by_key(spark, path, schema, key).collect())
+
+    tickers = [f"T{i:03d}" for i in range(200)]
+    assert len(store([(t, 1, 0) for t in tickers], [(t, 1) for t in tickers])) == 200
+    assert not [name for name in os.listdir(path) if os.path.isdir(f"{path}/{name}")]
+    # T000 gets other rows, T001 loses its row, all others stay.
+    rows = store([("T000", 1, 5), ("T000", 1, 6)], [("T000", 1), ("T001", 1)])
+    assert rows == [("T000", 1, 5), ("T000", 1, 6)] + [(t, 1, 0) for t in tickers[2:]]

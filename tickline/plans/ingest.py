@@ -29,10 +29,10 @@ def ingest_fetch_log(fetch: DataFrame, target: str, expected: DataFrame | None =
 
     A (run, ticker) of ``expected`` that ``fetch`` lacks is in the manifest as failed.
 
-    All three are partitioned by run and ticker and written with dynamic
-    overwrite, so re-ingesting replaces exactly the (run, ticker) partitions
-    present in ``fetch``. The attempt log and the parsed elements are computed
-    once and serve all three tables.
+    Ticks are partitioned by run and ticker and written with dynamic overwrite;
+    the two small tables are stored by key. So re-ingesting replaces exactly
+    the runs and tickers present in ``fetch``. The attempt log and the parsed
+    elements are computed once and serve all three tables.
     """
     attempts = feed.attempt_log(fetch).persist()
     elements = feed.feed_elements(fetch, attempts).persist()

@@ -8,8 +8,8 @@ handled by ``foreachBatch``:
    replaces exactly what the first try wrote.
 2. The (run, ticker) keys in the micro-batch are the affected keys. Their
    rows, landed now or earlier, are read back (partition pruning on the run)
-   and pushed through the batch ingestion, which overwrites exactly those
-   (run, ticker) partitions of ticks, quarantine and manifest.
+   and pushed through the batch ingestion, which replaces exactly those
+   keys in ticks, quarantine and manifest.
 3. Each extra output recomputes what the affected keys touch.
 
 Because every output is a function of all rows landed so far for a key and
@@ -73,26 +73,26 @@ class FetchLogBatches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.select(*FETCH_LOG_COLUMNS).persist()
+        landed = batch.select(*FETCH_LOG_COLUMNS).withColumns({"snapshot": snapshot_name("snapshot_ts"), "batch_id": F.lit(batch_id).cast("long")})
+        # Bodies of one run are spread over tasks; small ones are coalesced.
+        spread = F.pmod(F.xxhash64("ticker", "page"), F.lit(LANDING_TASKS))
+        tick_store.write_partitioned(landed, f"{self.root}/landed", ["snapshot", "batch_id"], spread)
+        # The keys are read from the landed rows without their bodies, and kept
+        # before anything joins them: joins then know how small they are.
+        new = spark.read.schema(LANDED_SCHEMA).parquet(f"{self.root}/landed").where(F.col("batch_id") == batch_id)
+        named = new.select("snapshot", *RUN_KEY).distinct().persist()
         try:
-            landed = batch.withColumn("snapshot", snapshot_name("snapshot_ts")).withColumn(
-                "batch_id", F.lit(batch_id).cast("long")
-            )
-            # Bodies of one run are spread over tasks; small ones are coalesced.
-            spread = F.pmod(F.xxhash64("ticker", "page"), F.lit(LANDING_TASKS))
-            tick_store.write_partitioned(landed, f"{self.root}/landed", ["snapshot", "batch_id"], spread)
             # Run names of one micro-batch: a short list used for pruning.
-            runs = [r[0] for r in landed.select("snapshot").distinct().collect()]
+            runs = [r[0] for r in named.select("snapshot").distinct().collect()]
             if not runs:
                 return
-            keys = batch.select(*RUN_KEY).distinct().persist()
+            keys = named.select(*RUN_KEY)
             rows = read_landed(spark, self.root, runs).join(keys, RUN_KEY, "left_semi")
             ingest_fetch_log(rows, self.root)
             for output in self.outputs:
                 output.update(spark, self.root, batch_id, keys, runs)
-            keys.unpersist()
         finally:
-            batch.unpersist()
+            named.unpersist()
 
 
 def stream_source(source: str) -> tuple[str, str | None]:
