@@ -74,3 +74,21 @@ def test_whole_pages_read_like_single_elements(spark):
     single = F.transform(page_of(body_struct("body"))["data"], tick_strings)
     for row in with_tick_strings(rows).select("ticks", single.alias("single")).collect():
         assert row.ticks == row.single
+
+
+def test_ticks_stay_in_place_while_those_near_gaps_are_found(spark, monkeypatch):
+    # Three ticks that look like ten million before they are counted.
+    ticks = spark.range(10_000_000).where("id < 3").selectExpr(
+        "TIMESTAMP_NTZ'2024-03-04 15:00:00' AS snapshot_ts", "'AAA' AS ticker", "id AS feed_pos", "CAST(20000 AS DECIMAL(18,2)) AS p",
+        "100L AS v", "CAST(0 AS DECIMAL(18,2)) AS cp", "CAST(0 AS DECIMAL(18,2)) AS rcp", "'BU' AS a", "CAST(900 - 300 * id AS DECIMAL(18,2)) AS ba",
+        "CAST(0 AS DECIMAL(18,2)) AS sa", "false AS hl", "CAST(0 AS DECIMAL(18,2)) AS pcp", "CONCAT('10:00:0', 9 - id) AS t",
+    )
+    plans, consolidate = [], closure.consolidate
+
+    def seen(near):
+        plans.append(near._jdf.queryExecution().sparkPlan().toString())
+        return consolidate(near)
+
+    monkeypatch.setattr(closure, "consolidate", seen)
+    assert closure.gap_closure(ticks).count() == 2
+    assert "BroadcastHashJoin" in plans[0]
