@@ -2,7 +2,7 @@
 
 Each output recomputes only what the micro-batch's affected (run, ticker)
 keys touch, reading earlier results with partition pruning, and replaces
-its own partitions with dynamic overwrite, so replays are harmless.
+its own partitions or keys, so replays are harmless.
 Clocks (greatest snapshot time, greatest event time) are kept as one row
 per micro-batch, written under the batch id, so a replay rewrites the same
 row.
@@ -50,9 +50,17 @@ TRADE_SCHEMA = T.StructType(
 )
 
 
-CLOSURE_SCHEMA = (
-    "snapshot_ts TIMESTAMP_NTZ, feed_pos BIGINT, missing_bu DECIMAL(18,2), missing_sd DECIMAL(18,2), "
-    "found_bu DECIMAL(18,2), found_sd DECIMAL(18,2), closed BOOLEAN"
+SESSION_KEY = ["ticker", "session_date"]
+
+CLOSURE_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_ts", T.TimestampNTZType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("feed_pos", T.LongType()),
+        *[T.StructField(name, PRICE) for name in ("missing_bu", "missing_sd", "found_bu", "found_sd")],
+        T.StructField("closed", T.BooleanType()),
+        T.StructField("session_date", T.DateType()),
+    ]
 )
 
 
@@ -168,24 +176,19 @@ class GapClosures(StreamOutput):
     """Feed gaps with what other runs show of the missing volume.
 
     A late page can fill gaps of every run of its ticker's session, so these
-    are all compared anew, and their partition is replaced.
+    are all compared anew and replaced.
     """
 
     path = "gap_closures"
 
     def update(self, spark, root, batch_id, keys, runs):
         ticks, pairs = session_ticks(spark, root, keys, runs)
-        ticks = ticks.persist()
         closures = closure.gap_closure(ticks).withColumn("session_date", session_date("snapshot_ts"))
-        # A pair without gaps keeps an empty row, which readers drop.
-        rows = pairs.join(closures, ["ticker", "session_date"], "left")
-        tick_store.write_partitioned(rows, f"{root}/{self.path}", ["session_date", "ticker"])
-        ticks.unpersist()
+        tick_store.write_by_key(closures, pairs, f"{root}/{self.path}", SESSION_KEY)
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        rows = spark.read.schema(CLOSURE_SCHEMA + ", session_date DATE, ticker STRING").parquet(f"{root}/gap_closures")
-        return rows.where("feed_pos IS NOT NULL").select("snapshot_ts", "ticker", "feed_pos", "missing_bu", "missing_sd", "found_bu", "found_sd", "closed")
+        return tick_store.read_by_key(spark, f"{root}/gap_closures", CLOSURE_SCHEMA, SESSION_KEY).drop("session_date")
 
 
 class SessionTotals(StreamOutput):
