@@ -7,10 +7,11 @@ import json
 from pyspark.sql import functions as F
 
 from conftest import body, fetch_row, make_fetch_log, tick
-from tickline.functions.columns import body_struct, page_of, tick_strings, with_tick_strings
+from tickline.functions.columns import body_struct, conform_ticks, page_of, tick_strings, with_response, with_tick_strings
 from tickline.operators import closure, feed
 from tickline.operators.approx import heavy_tickers
 from tickline.plans.loaders import over_kept
+from tickline.schema import TICK_FIELDS
 from tickline.sources.archive import archive_ticks
 
 
@@ -76,6 +77,21 @@ def test_whole_pages_read_like_single_elements(spark):
         assert row.ticks == row.single
 
 
+def test_typed_reading_gives_the_same_ticks_as_text(spark):
+    side, auction = tick(20100, 100, "BU", 100, 0, "10:05:00"), tick(20100, 100, None, 0, 0, "09:15:00")
+    missing = {name: value for name, value in side.items() if name != "a"}
+    fine = [side | {"p": p} for p in (0.29, 1.005, 1e-9, 123456789012345.67, 1e15, "20100.5", "1,234", "NaN", True, None)]
+    pages = [[side, side | {"a": ""}], [side, auction], [missing, side], [side, 7, None, "x", [side]], [], [side | {"v": 1.5}], [side | {"hl": "true"}], *[[tick] for tick in fine]]
+    bodies = [json.dumps({"total": 1, "data": page}) for page in pages] + ["<html/>", json.dumps({"total": "1", "data": []}), None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id INT, body STRING")
+    text = rows.select("id", F.posexplode(F.transform(page_of(body_struct("body"))["data"], tick_strings)).alias("at", "fields"))
+    expected = {(r.id, r.at): tuple(r[name] for name in TICK_FIELDS) if r.ok else None for r in conform_ticks(text, F.col("fields"), ("true", "false")).collect()}
+    read = with_response(rows).collect()
+    found = {(r.id, at): None if at in r.rejected else tuple(tick) for r in read if r.data for at, tick in enumerate(r.data)}
+    assert found == expected
+    assert [r.id for r in read if not r.valid] == [len(pages), len(pages) + 1, len(pages) + 2]
+
+
 def test_ticks_stay_in_place_while_those_near_gaps_are_found(spark, monkeypatch):
     # Three ticks that look like ten million before they are counted.
     ticks = spark.range(10_000_000).where("id < 3").selectExpr(

@@ -17,13 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.functions.columns import body_struct, conform_ticks, is_valid_body, page_of, with_tick_strings
-from tickline.schema import PAGE_SIZE, RUN_KEY, TICK_COLUMNS
+from tickline.functions.columns import body_struct, conform_ticks, is_valid_body, page_of, with_response, with_tick_strings
+from tickline.schema import PAGE_SIZE, RUN_KEY, TICK_COLUMNS, TICK_FIELDS
 
 REQUEST_KEY = ["snapshot_ts", "ticker", "stage", "page"]
 PAGE_KEY = ["snapshot_ts", "ticker", "page"]
 
 
+# What the attempt log keeps of a landed row as it is.
+ATTEMPT_COLUMNS = ["fetch_id", "snapshot_ts", "ticker", "stage", "page", "attempt", "http_status", "started_at", "ended_at", "landed_at"]
+
+
 def attempt_log(fetch_log: DataFrame) -> DataFrame:
     """One row per distinct attempt, without the body.
 
@@ -34,20 +38,16 @@ def attempt_log(fetch_log: DataFrame) -> DataFrame:
     """
     parsed = body_struct("body")
     light = fetch_log.select(
-        "fetch_id",
-        "snapshot_ts",
-        "ticker",
-        "stage",
-        "page",
-        "attempt",
-        "http_status",
-        "started_at",
-        "ended_at",
-        "landed_at",
+        *ATTEMPT_COLUMNS,
         is_valid_body(parsed).alias("valid"),
         page_of(parsed)["total"].alias("total"),
         F.size(page_of(parsed)["data"]).alias("n_data"),
     )
+    return distinct_attempts(light)
+
+
+def distinct_attempts(light: DataFrame) -> DataFrame:
+    """Each attempt once, with ``ok`` and ``is_error``, from rows that say what their bodies hold."""
     light = light.withColumn("ok", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("valid"))
     light = light.withColumn("is_error", ~F.col("ok"))
     return light.dropDuplicates(["fetch_id", *REQUEST_KEY, "attempt"])
@@ -118,18 +118,63 @@ def plan_pages(totals: DataFrame, url_template: str) -> DataFrame:
     )
 
 
+def responses(fetch_log: DataFrame) -> DataFrame:
+    """Every landed row with what its body says instead of the body, which is read only here.
+
+    ``ticks`` holds the typed elements of a valid page, ``rejected`` the
+    positions of those that are no ticks. The rows are hash-partitioned by page
+    first, so a few large files still give many tasks. Persist the result:
+    ``ingested_attempts`` and ``page_ticks`` both start from it.
+    """
+    partitions = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    read = with_response(fetch_log.select(*ATTEMPT_COLUMNS, "body").repartition(partitions, *PAGE_KEY))
+    page = (F.col("stage") == "page") & (F.col("http_status") == 200) & F.col("valid")
+    return read.select(*ATTEMPT_COLUMNS, "valid", "total", F.size("data").alias("n_data"), F.when(page, F.col("data")).alias("ticks"), "rejected")
+
+
+def ingested_attempts(read: DataFrame) -> DataFrame:
+    """The attempt log of ``responses``, with the positions of rejected elements."""
+    return distinct_attempts(read.drop("ticks"))
+
+
+def page_ticks(read: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The tick table of ``responses``, from the pages that ``chosen_attempts`` names."""
+    pages = _used_pages(read.where("ticks IS NOT NULL").select("fetch_id", *PAGE_KEY, "attempt", "ticks"), chosen)
+    elements = pages.select(*RUN_KEY, "offset", "rejected", F.posexplode("ticks").alias("element", "tick"))
+    good = elements.where(~F.array_contains("rejected", F.col("element")))
+    return good.select(*RUN_KEY, (F.col("offset") + F.col("element")).cast("long").alias("feed_pos"), *[f"tick.{name}" for name in TICK_FIELDS])
+
+
+def rejected_elements(chosen: DataFrame) -> DataFrame:
+    """The elements of the chosen pages that are no ticks, as ``bad_pages`` takes them."""
+    return chosen.select("fetch_id", *PAGE_KEY, "attempt", F.explode("rejected").alias("element"), F.lit(False).alias("ok"))
+
+
 def chosen_attempts(attempts: DataFrame) -> DataFrame:
     """The attempt used for each (run, ticker, page): the valid status-200
     attempt of stage ``page`` with the lowest attempt number.
 
     ``offset`` is the number of elements on earlier pages of the same run and
-    ticker. Only narrow rows of the attempt log are needed for both.
+    ticker. Only narrow rows of the attempt log are needed for both. If the log
+    has ``rejected``, it is kept, with the page's number of ticks, ``n_ticks``.
     """
     known = F.col("snapshot_ts").isNotNull() & F.col("ticker").isNotNull() & F.col("page").isNotNull()
     used = attempts.where((F.col("stage") == "page") & F.col("ok") & known)
-    first = used.groupBy(*PAGE_KEY).agg(F.min(F.struct("attempt", "fetch_id", "n_data")).alias("first"))
+    kept = ["rejected"] if "rejected" in attempts.columns else []
+    first = used.groupBy(*PAGE_KEY).agg(F.min(F.struct("attempt", "fetch_id", "n_data", *kept)).alias("first"))
     w = Window.partitionBy(*RUN_KEY).orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    return first.select(*PAGE_KEY, "first.attempt", "first.fetch_id", F.coalesce(F.sum("first.n_data").over(w), F.lit(0)).alias("offset"))
+    offset = F.coalesce(F.sum("first.n_data").over(w), F.lit(0)).alias("offset")
+    facts = [F.col("first.rejected"), (F.col("first.n_data") - F.size("first.rejected")).alias("n_ticks")] if kept else []
+    return first.select(*PAGE_KEY, "first.attempt", "first.fetch_id", offset, *facts)
+
+
+def _used_pages(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``pages`` that ``chosen`` names, each once, with its columns."""
+    named = chosen.withColumnsRenamed({"attempt": "_attempt", "fetch_id": "_fetch_id"})
+    used = pages.join(named, PAGE_KEY).where(F.col("attempt").eqNullSafe(F.col("_attempt")) & F.col("fetch_id").eqNullSafe(F.col("_fetch_id")))
+    # A response that landed twice counts once.
+    copies = Window.partitionBy(*PAGE_KEY).orderBy("attempt")
+    return used.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
 
 
 def page_elements(fetch_log: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -142,12 +187,7 @@ def page_elements(fetch_log: DataFrame, attempts: DataFrame) -> DataFrame:
     """
     raw = fetch_log.where((F.col("stage") == "page") & (F.col("http_status") == 200)).select("fetch_id", *PAGE_KEY, "attempt", "body")
     partitions = int(fetch_log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chosen = chosen_attempts(attempts).withColumnsRenamed({"attempt": "_attempt", "fetch_id": "_fetch_id"})
-    pages = raw.repartition(partitions, *PAGE_KEY).join(chosen, PAGE_KEY)
-    pages = pages.where(F.col("attempt").eqNullSafe(F.col("_attempt")) & F.col("fetch_id").eqNullSafe(F.col("_fetch_id")))
-    # A response that landed twice counts once.
-    copies = Window.partitionBy(*PAGE_KEY).orderBy("attempt")
-    once = pages.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    once = _used_pages(raw.repartition(partitions, *PAGE_KEY), chosen_attempts(attempts))
     exploded = with_tick_strings(once).select("fetch_id", *PAGE_KEY, "attempt", "offset", F.posexplode("ticks").alias("element", "fields"))
     return exploded.withColumn("feed_pos", (F.col("offset") + F.col("element")).cast("long")).drop("offset")
 

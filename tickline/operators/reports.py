@@ -28,12 +28,16 @@ def _seconds(later: F.Column, earlier: F.Column) -> F.Column:
 def snapshot_manifest(reqs: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per run and ticker: expected trades, pages planned and fetched, rows
     stored and a status (failed, empty, partial or complete)."""
+    return manifest_of_counts(reqs, ticks.groupBy("snapshot_ts", "ticker").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def manifest_of_counts(reqs: DataFrame, counts: DataFrame) -> DataFrame:
+    """The manifest, given the number of stored ticks ``n_rows`` per run and ticker."""
     per_run = reqs.groupBy("snapshot_ts", "ticker").agg(
         F.max(F.when((F.col("stage") == "probe") & F.col("succeeded"), F.col("total"))).alias("total"),
         F.max(F.when(F.col("stage") == "probe", F.col("succeeded"))).alias("probe_ok"),
         F.collect_list(F.when((F.col("stage") == "page") & F.col("succeeded"), F.col("page"))).alias("ok_pages"),
     )
-    counts = ticks.groupBy("snapshot_ts", "ticker").agg(F.count(F.lit(1)).alias("n_rows"))
     planned = pages_planned(F.col("total"))
     out = per_run.join(counts, ["snapshot_ts", "ticker"], "left").select(
         "snapshot_ts",

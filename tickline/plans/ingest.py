@@ -31,23 +31,25 @@ def ingest_fetch_log(fetch: DataFrame, target: str, expected: DataFrame | None =
 
     Ticks are partitioned by run and ticker and written with dynamic overwrite;
     the two small tables are stored by key. So re-ingesting replaces exactly
-    the runs and tickers present in ``fetch``. The attempt log and the parsed
-    elements are computed once and serve all three tables.
+    the runs and tickers present in ``fetch``. Every body is read once; the
+    quarantine and the manifest need only the attempts and page sizes.
     """
-    attempts = feed.attempt_log(fetch).persist()
-    elements = feed.feed_elements(fetch, attempts).persist()
-    ticks = elements.where(F.col("ok")).select(*tick_store.TICK_COLUMNS)
+    read = feed.responses(fetch).persist(StorageLevel.MEMORY_AND_DISK)
+    attempts = feed.ingested_attempts(read).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = feed.chosen_attempts(attempts).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {name: f"{target}/{name}" for name in ("ticks", "quarantine", "manifest")}
     keys = attempts.select(*RUN_KEY).distinct()
-    tick_store.write_ticks(ticks, paths["ticks"], keys)
-    tick_store.write_by_key(feed.bad_pages(fetch, elements, attempts), keys, paths["quarantine"])
-    manifest = reports.snapshot_manifest(feed.requests(attempts), ticks)
+    counts = chosen.groupBy(*RUN_KEY).agg(F.sum("n_ticks").alias("n_rows"))
+    tick_store.write_ticks(feed.page_ticks(read, chosen), paths["ticks"], keys, counts.where("n_rows > 0"))
+    read.unpersist()
+    tick_store.write_by_key(feed.bad_pages(fetch, feed.rejected_elements(chosen), attempts), keys, paths["quarantine"])
+    manifest = reports.manifest_of_counts(feed.requests(attempts), counts)
     if expected is not None:
         absent = expected.select(*RUN_KEY).distinct().join(keys, RUN_KEY, "left_anti")
         manifest = manifest.unionByName(reports.failed_runs(absent))
         keys = keys.union(absent)
     tick_store.write_by_key(manifest, keys, paths["manifest"])
-    elements.unpersist()
+    chosen.unpersist()
     attempts.unpersist()
     return paths
 
