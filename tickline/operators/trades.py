@@ -94,6 +94,20 @@ def consolidate(ticks: DataFrame, calendar: DataFrame | None = None) -> DataFram
     ).withColumn("occ", F.col("occ").cast("int"))
 
 
+def trade_keys(ticks: DataFrame) -> DataFrame:
+    """The key of each trade that the ticks show, once, without the trade's other columns.
+
+    The same trades as ``consolidate`` gives, but counted instead of numbered
+    in order: equal auction rows of one run are as many trades as there are
+    positions. ``ticks`` holds each position once, as the tick table does.
+    """
+    dated = with_session_date(ticks.repartition(*TRADE_VALUES))
+    values = ["session_date", *TRADE_VALUES, "a"]
+    in_run = dated.groupBy(*values, F.when(F.col("a").isNull(), F.col("snapshot_ts")).alias("_run")).agg(F.count(F.lit(1)).alias("_n"))
+    most = in_run.groupBy(*values).agg(F.max(F.when(F.col("a").isNull(), F.col("_n")).otherwise(1)).cast("int").alias("_n"))
+    return most.withColumn("occ", F.explode(F.sequence(F.lit(1), "_n"))).select(*TRADE_KEY)
+
+
 def trade_order() -> list[F.Column]:
     """Order of a ticker's trades within a session: time, then the running
     side volumes (which only grow), then price, with the remaining identity

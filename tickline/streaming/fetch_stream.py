@@ -60,10 +60,6 @@ def affected_ticks(spark: SparkSession, root: str, keys: DataFrame, runs: Sequen
     return ticks.join(keys, RUN_KEY, "left_semi")
 
 
-#: Tasks over which one run's landed bodies are spread at most.
-LANDING_TASKS = 512
-
-
 class FetchLogBatches:
     """The ``foreachBatch`` handler."""
 
@@ -74,9 +70,8 @@ class FetchLogBatches:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = batch.select(*FETCH_LOG_COLUMNS).withColumns({"snapshot": snapshot_name("snapshot_ts"), "batch_id": F.lit(batch_id).cast("long")})
-        # Bodies of one run are spread over tasks; small ones are coalesced.
-        spread = F.pmod(F.xxhash64("ticker", "page"), F.lit(LANDING_TASKS))
-        tick_store.write_partitioned(landed, f"{self.root}/landed", ["snapshot", "batch_id"], spread)
+        # Rebalanced, so that a run's bodies fill few files, and a large run more than one.
+        landed.hint("rebalance", "snapshot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot", "batch_id").parquet(f"{self.root}/landed")
         # The keys are read from the landed rows without their bodies, and kept
         # before anything joins them: joins then know how small they are.
         new = spark.read.schema(LANDED_SCHEMA).parquet(f"{self.root}/landed").where(F.col("batch_id") == batch_id)

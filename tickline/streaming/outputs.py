@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tickline.functions.columns import event_ts, session_date, snapshot_name
 from tickline.operators import analytics, checks, closure, feed
-from tickline.operators.trades import consolidate, with_trade_identity
+from tickline.operators.trades import consolidate, trade_keys, with_trade_identity
 from tickline.schema import GAP_SCHEMA, PRICE, RUN_KEY, TRADE_ATTRS, TRADE_KEY
 from tickline.sinks import tick_store
 from tickline.streaming.fetch_stream import StreamOutput, affected_ticks, read_landed
@@ -198,23 +198,19 @@ class SessionTotals(StreamOutput):
     path = "session_totals"
 
     def update(self, spark, root, batch_id, keys, runs):
-        trades, pairs = session_trades(spark, root, keys, runs)
-        totals = trades.groupBy("ticker", "session_date").agg(
+        ticks, pairs = session_ticks(spark, root, keys, runs)
+        totals = trade_keys(ticks).groupBy("ticker", "session_date").agg(
             F.count(F.lit(1)).alias("n_trades"),
             F.sum("v").cast("long").alias("volume"),
             F.coalesce(F.sum(F.when(F.col("a") == "BU", F.col("v"))), F.lit(0)).cast("long").alias("buy_volume"),
             F.coalesce(F.sum(F.when(F.col("a") == "SD", F.col("v"))), F.lit(0)).cast("long").alias("sell_volume"),
         )
-        # A pair whose trades are all gone is replaced by a row without totals, which readers drop.
-        totals = pairs.join(totals, ["ticker", "session_date"], "left")
-        tick_store.write_partitioned(totals, f"{root}/{self.path}", ["session_date", "ticker"])
+        tick_store.write_by_key(totals, pairs, f"{root}/{self.path}", SESSION_KEY)
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        schema = "n_trades BIGINT, volume BIGINT, buy_volume BIGINT, sell_volume BIGINT, session_date DATE, ticker STRING"
-        return spark.read.schema(schema).parquet(f"{root}/session_totals").where("n_trades IS NOT NULL").select(
-            "ticker", "session_date", "n_trades", "volume", "buy_volume", "sell_volume"
-        )
+        schema = T.StructType.fromDDL("ticker STRING, session_date DATE, n_trades BIGINT, volume BIGINT, buy_volume BIGINT, sell_volume BIGINT")
+        return tick_store.read_by_key(spark, f"{root}/session_totals", schema, SESSION_KEY)
 
 
 BAR_SCHEMA = (
