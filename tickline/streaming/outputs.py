@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.functions.columns import event_ts, session_date, snapshot_name
+from tickline.functions.columns import event_ts, session_date, snapshot_name, valid_time
 from tickline.operators import analytics, checks, closure, feed
-from tickline.operators.trades import consolidate, trade_keys, with_trade_identity
+from tickline.operators.trades import trade_keys, with_session_date, with_trade_identity
 from tickline.schema import GAP_SCHEMA, PRICE, RUN_KEY, TRADE_ATTRS, TRADE_KEY
 from tickline.sinks import tick_store
 from tickline.streaming.fetch_stream import StreamOutput, affected_ticks, read_landed
@@ -111,12 +111,6 @@ def session_ticks(spark: SparkSession, root: str, keys: DataFrame, runs: list[st
     return ticks.drop("session_date"), pairs
 
 
-def session_trades(spark: SparkSession, root: str, keys: DataFrame, runs: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Consolidated trades of every affected (ticker, session), and the affected pairs."""
-    ticks, pairs = session_ticks(spark, root, keys, runs)
-    return consolidate(ticks), pairs
-
-
 class GapAlerts(StreamOutput):
     """Feed-gap alerts per (run, ticker), replaced whenever more of it lands."""
 
@@ -230,16 +224,13 @@ class MinuteBars(StreamOutput):
     path = "minute_bars"
 
     def update(self, spark, root, batch_id, keys, runs):
-        trades, pairs = session_trades(spark, root, keys, runs)
-        bars = analytics.minute_bars(trades).withColumn("session_date", F.to_date("bar_start"))
-        # A pair without trades keeps a row without a bar, which readers drop.
-        bars = pairs.join(bars, ["ticker", "session_date"], "left")
+        ticks, pairs = session_ticks(spark, root, keys, runs)
+        bars = analytics.minute_bars(trade_keys(ticks)).withColumn("session_date", F.to_date("bar_start"))
         work = f"{root}/{self.path}_open"
-        tick_store.write_partitioned(bars, work, ["session_date", "ticker"])
+        tick_store.write_by_key(bars, pairs, work, SESSION_KEY)
         clock = f"{root}/_clock_event"
-        _write_clock(
-            spark, clock, batch_id, trades.agg(F.max(event_ts("session_date", "t")).alias("value"))
-        )
+        last = with_session_date(ticks).where(valid_time(F.col("t"))).groupBy("session_date").agg(F.max("t").alias("t"))
+        _write_clock(spark, clock, batch_id, last.agg(F.max(event_ts("session_date", "t")).alias("value")))
         newest = _read_clock(spark, clock)
         if newest is None:
             return
@@ -252,7 +243,7 @@ class MinuteBars(StreamOutput):
             touched = [r[0] for r in pairs.select("session_date").distinct().collect()]
             last_cut = F.lit(before) - F.expr(STATE_HORIZON) - F.expr("INTERVAL 1 MINUTE")
             open_days = (F.col("session_date") >= F.to_date(last_cut)) | F.col("session_date").isin(touched)
-        bars = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(work)
+        bars = self.read_open(spark, root)
         ready = bars.where(open_days & (F.col("session_date") <= F.to_date(cut)) & (F.col("bar_start") <= cut))
         done = tick_store.stored_table(spark, final, BAR_SCHEMA + ", session_date DATE")
         if done is not None:
@@ -261,10 +252,16 @@ class MinuteBars(StreamOutput):
         ready = ready.checkpoint(eager=True)
         ready.write.mode("append").partitionBy("session_date").parquet(final)
 
+    @staticmethod
+    def read_open(spark: SparkSession, root: str) -> DataFrame:
+        """The working bars of every session, with ``session_date``."""
+        schema = T.StructType.fromDDL(BAR_SCHEMA + ", session_date DATE")
+        return tick_store.read_by_key(spark, f"{root}/minute_bars_open", schema, SESSION_KEY)
+
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
         cols = ["ticker", "bar_start", "open", "high", "low", "close", "volume", "n_trades"]
-        work = spark.read.schema(BAR_SCHEMA + ", session_date DATE").parquet(f"{root}/minute_bars_open").where("bar_start IS NOT NULL").select(*cols)
+        work = MinuteBars.read_open(spark, root).select(*cols)
         final = tick_store.stored_table(spark, f"{root}/minute_bars_final", BAR_SCHEMA + ", session_date DATE")
         if final is None:
             return work
