@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tickline.functions.columns import event_ts, session_date, snapshot_name, valid_time
 from tickline.operators import analytics, checks, closure, feed
-from tickline.operators.trades import trade_keys, with_session_date, with_trade_identity
+from tickline.operators.trades import TRADE_VALUES, trade_keys, with_session_date, with_trade_identity
 from tickline.schema import GAP_SCHEMA, PRICE, RUN_KEY, TRADE_ATTRS, TRADE_KEY
 from tickline.sinks import tick_store
 from tickline.streaming.fetch_stream import StreamOutput, affected_ticks, read_landed
@@ -144,7 +144,8 @@ class NewTrades(StreamOutput):
         if newest is not None:
             live = keys.where(F.col("snapshot_ts") >= F.lit(newest) - F.expr(STATE_HORIZON))
         ticks = affected_ticks(spark, root, live, runs)
-        ident = with_trade_identity(ticks)
+        # Dealt by trade values once, for numbering and grouping.
+        ident = with_trade_identity(ticks.repartition(*TRADE_VALUES))
         first = ident.groupBy(*TRADE_KEY).agg(
             F.min_by(F.struct(*TRADE_ATTRS, F.col("snapshot_ts").alias("emitted_from")), F.struct("snapshot_ts", "feed_pos")).alias("x")
         )
