@@ -12,12 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import body, fetch_row, tick
-from tickline.operators import checks, feed
-from tickline.operators.trades import consolidate
+from tickline.operators import analytics, checks, feed
+from tickline.operators.trades import consolidate, trade_keys
 from tickline.schema import FETCH_LOG_COLUMNS
 from tickline.sinks import tick_store
 from tickline.streaming.fetch_stream import process_available
-from tickline.streaming.outputs import GapAlerts, NewTrades, SessionTotals
+from tickline.streaming.outputs import FetchHealth, GapAlerts, MinuteBars, NewTrades, SessionTotals, fetch_health
 
 R1 = dt.datetime(2024, 3, 4, 10, 30)
 R2 = dt.datetime(2024, 3, 4, 15, 12)
@@ -106,3 +106,27 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     totals = {r.ticker: (r.n_trades, r.volume) for r in SessionTotals.read(spark, root).collect()}
     expected = {r.ticker: (r.n, r.vol) for r in trades.groupBy("ticker").agg(F.count("*").alias("n"), F.sum("v").alias("vol")).collect()}
     assert totals == expected
+
+
+def test_small_outputs_need_no_folder_per_key(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    for index, rows in enumerate(feed_pages()):
+        land(landing, index, rows)
+    process_available(spark, landing, root, [SessionTotals(), MinuteBars(), FetchHealth()], max_files_per_trigger=1)
+    for table in ("session_totals", "minute_bars_open", "_attempts"):
+        assert not [name for name in os.listdir(f"{root}/{table}") if "=" in name]
+    log = spark.read.parquet(landing)
+    ticks = feed.feed_ticks(log)
+    assert as_set(MinuteBars.read(spark, root)) == as_set(analytics.minute_bars(consolidate(ticks)))
+    assert as_set(FetchHealth.read(spark, root)) == as_set(fetch_health(feed.attempt_log(log)))
+
+
+def test_counted_trades_are_the_consolidated_ones(spark):
+    rows = [(R1, 0, None), (R1, 1, None), (R1, 2, "BU"), (R1, 3, "BU"), (R2, 0, None), (R2, 1, None), (R2, 2, None)]
+    ticks = spark.createDataFrame(rows, "snapshot_ts TIMESTAMP_NTZ, feed_pos LONG, a STRING").selectExpr(
+        "*", "'AAA' AS ticker", "'09:15:00' AS t", "100L AS v", "false AS hl", *[f"CAST(1 AS DECIMAL(18,2)) AS {name}" for name in ("p", "ba", "sa", "cp", "rcp", "pcp")]
+    )
+    found = trade_keys(ticks)
+    assert found.count() == 4
+    assert as_set(found) == as_set(consolidate(ticks).select(*found.columns))

@@ -270,28 +270,31 @@ class MinuteBars(StreamOutput):
         return final.unionByName(work.join(final, ["ticker", "bar_start"], "left_anti").select(*cols))
 
 
+ATTEMPTS_KEY = ["started_on", *RUN_KEY]
+
+
 class FetchHealth(StreamOutput):
     """Attempts and errors per stage in 10-minute windows sliding by 5 minutes
-    of request start time. Distinct attempts are kept in a table partitioned
-    by the day they started; the days of new ones are recomputed from it."""
+    of request start time. Distinct attempts are kept in a table keyed by the
+    day they started, run and ticker; the days of new ones are recomputed from it."""
 
     path = "fetch_health"
 
     def update(self, spark, root, batch_id, keys, runs):
         landed = read_landed(spark, root, runs).join(keys, RUN_KEY, "left_semi")
-        attempts = feed.attempt_log(landed).withColumns({"snapshot": snapshot_name("snapshot_ts"), "started_on": F.to_date("started_at")})
-        # The affected keys' attempts are written anew from everything landed
-        # for them, copies removed. Attempts are never taken back, so each
-        # replaced partition holds all that it held before.
-        tick_store.write_partitioned(attempts, f"{root}/_attempts", ["started_on", "snapshot", "ticker"])
-        all_attempts = spark.read.parquet(f"{root}/_attempts")
-        days = [
-            r[0]
-            for r in attempts.select(F.to_date(F.col("started_at")).alias("d"))
-            .union(attempts.select(F.to_date(F.col("started_at") - F.expr("INTERVAL 10 MINUTES"))))
-            .distinct()
-            .collect()
-        ]
+        # Kept, so that the bodies are parsed once for the table and the days.
+        attempts = feed.attempt_log(landed).select("started_at", "stage", "is_error", *RUN_KEY).withColumn("started_on", F.to_date("started_at")).persist()
+        try:
+            # The affected keys' attempts are written anew from everything landed
+            # for them, copies removed. Attempts are never taken back, so each
+            # replaced key holds all that it held before.
+            tick_store.write_by_key(attempts, attempts.select(*ATTEMPTS_KEY), f"{root}/_attempts", ATTEMPTS_KEY)
+            before = F.to_date(F.col("started_at") - F.expr("INTERVAL 10 MINUTES"))
+            days = [r[0] for r in attempts.select("started_on").union(attempts.select(before)).distinct().collect()]
+        finally:
+            attempts.unpersist()
+        schema = T.StructType.fromDDL("started_at TIMESTAMP, stage STRING, is_error BOOLEAN, snapshot_ts TIMESTAMP_NTZ, ticker STRING, started_on DATE")
+        all_attempts = tick_store.read_by_key(spark, f"{root}/_attempts", schema, ATTEMPTS_KEY)
         # A day's last window reaches into the next day.
         read_days = {d + dt.timedelta(days=n) for d in days for n in (0, 1)}
         health = fetch_health(all_attempts.where(F.col("started_on").isin(sorted(read_days))))
